@@ -64,3 +64,32 @@ WAREHOUSE_FACT_CTES = ",\n".join([PLAYS, PLAY_RECORD_PAIRS, SONGPLAYS_WAREHOUSE]
 def local_second(ts: str) -> str:
     """SQL for epoch-ms ``ts`` cut to the second and shown as Los Angeles wall-clock time."""
     return f"((make_timestamp(({ts} // 1000) * 1000000) AT TIME ZONE 'UTC') AT TIME ZONE 'America/Los_Angeles')"
+
+
+def _json_field(name: str, sql_type: str | None) -> str:
+    text = f"value->>'$.{name}'"
+    return f"TRY_CAST({text} AS {sql_type}) AS {name}" if sql_type else f"{text} AS {name}"
+
+
+# SQL types of the typed log fields (text fields are absent).
+_LOG_SQL_TYPES = {
+    "itemInSession": "INTEGER", "length": "DOUBLE", "registration": "DOUBLE", "sessionId": "BIGINT",
+    "status": "INTEGER", "ts": "BIGINT",
+}
+_LOG_FIELD_ORDER = [
+    "artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location",
+    "method", "page", "registration", "sessionId", "song", "status", "ts", "userAgent", "userId",
+]
+
+# Validity of a raw log line: one complete JSON object.
+LINE_IS_VALID = "(CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END)"
+
+# All raw lines with is_valid and typed fields (NULL on invalid lines).
+PARSED_LINES = "parsed_lines AS (SELECT source_file, line_no, " + LINE_IS_VALID + " AS is_valid, " + ", ".join(
+    f"CASE WHEN {LINE_IS_VALID} THEN {_json_field(f, _LOG_SQL_TYPES.get(f)).rsplit(' AS ', 1)[0]} END AS {f}"
+    for f in _LOG_FIELD_ORDER
+) + " FROM log_lines)"
+
+# The valid lines of the new delivery, typed like log_events.
+BATCH_EVENTS = "batch AS (SELECT source_file, line_no, " + ", ".join(_LOG_FIELD_ORDER) + \
+    " FROM parsed_lines WHERE is_valid)"

@@ -259,3 +259,34 @@ def song_year_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = per_song.join(songs, "song_id")
     return joined.groupBy(F.when(F.col("year") != 0, F.col("year")).alias("year")).agg(
         F.sum("n").cast("long").alias("plays"), F.count(F.lit(1)).alias("songs"))
+
+
+def user_level_history(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Slowly changing history of each user's level: one row per maximal run of equal levels.
+
+    Rows are ordered per user by (ts, source_file, line_no); NULL level is a
+    level of its own.  A window over all of one user's rows would put a very
+    active user into one task, so the runs are found in two steps: first within
+    (user, time chunk) groups, keeping only each chunk's first row and the rows
+    where the level changes; then over those few candidate rows per user, which
+    number at most the user's chunks plus level changes.
+    """
+    order = ["ts", *LOG_POSITION]
+    rows = filter_logged_in_user(filter_has_time(events)).select(
+        "userId", "level", *order, F.floor(F.col("ts") / chunk_ms).alias("_chunk"))
+    w_chunk = Window.partitionBy("userId", "_chunk").orderBy(*order)
+    candidates = rows.select(
+        "userId", "level", *order,
+        F.lag("level").over(w_chunk).alias("_prev"), F.row_number().over(w_chunk).alias("_rn"),
+    ).where((F.col("_rn") == 1) | ~F.col("level").eqNullSafe(F.col("_prev")))
+    w_user = Window.partitionBy("userId").orderBy(*order)
+    starts = candidates.select(
+        "userId", "level", *order,
+        F.lag("level").over(w_user).alias("_prev"), F.row_number().over(w_user).alias("_rn"),
+    ).where((F.col("_rn") == 1) | ~F.col("level").eqNullSafe(F.col("_prev")))
+    valid_from = epoch_ms_to_timestamp("ts")
+    next_from = F.lead(valid_from).over(w_user)
+    return starts.select(
+        F.col("userId").alias("user_id"), "level", valid_from.alias("valid_from"), next_from.alias("valid_to"),
+        next_from.isNull().alias("is_current"),
+    )
