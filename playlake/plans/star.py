@@ -158,9 +158,16 @@ def first_match_lookup(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_first_match(filter_plays(events), songs_upsert(catalog), artists_upsert(catalog))
 
 
-def songplays_upsert_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fact rows of every play before ids are assigned, with source_file and line_no kept for ordering."""
-    matched = first_match_lookup(events, catalog)
+def songplays_upsert_rows(events: DataFrame, catalog: DataFrame | None = None, songs: DataFrame | None = None,
+                          artists: DataFrame | None = None) -> DataFrame:
+    """Fact rows of every play before ids are assigned, with source_file and line_no kept for ordering.
+
+    The lookup uses ``songs`` and ``artists`` as stored dimension tables when
+    given, else the dimensions built from ``catalog``.
+    """
+    if songs is None or artists is None:
+        songs, artists = songs_upsert(catalog), artists_upsert(catalog)
+    matched = lookup_first_match(filter_plays(events), songs, artists)
     start = epoch_ms_to_timestamp("ts")
     return matched.select(
         "source_file",
@@ -177,9 +184,10 @@ def songplays_upsert_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def songplays_upsert(events: DataFrame, catalog: DataFrame, first_id: int = 1) -> DataFrame:
+def songplays_upsert(events: DataFrame, catalog: DataFrame | None = None, first_id: int = 1,
+                     songs: DataFrame | None = None, artists: DataFrame | None = None) -> DataFrame:
     """Every play as a fact row; dense ids from ``first_id`` in (start_time NULLs first, source_file, line_no)."""
-    rows = songplays_upsert_rows(events, catalog)
+    rows = songplays_upsert_rows(events, catalog, songs, artists)
     numbered = dense_ids(rows, ["start_time", "source_file", "line_no"], start=first_id, id_col="songplay_id")
     return numbered.select(*SONGPLAYS_COLUMNS)
 
