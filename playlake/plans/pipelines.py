@@ -119,3 +119,31 @@ def run_serving(spark: SparkSession, csv_events: DataFrame, out: str, num_bucket
     for table in ("plays_by_session", "plays_by_user_session", "listeners_by_song"):
         stored[table] = read_keyed(spark, f"{out}/{table}")
     return table_counts(stored)
+
+
+def run_upsert_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
+    """:func:`run_upsert` over a catalog JSON tree and a tree of daily JSON-lines log files."""
+    from playlake.sources.text_files import read_catalog_json, read_log_json
+
+    return run_upsert(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
+
+
+def run_warehouse_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
+    """:func:`run_warehouse` over a catalog JSON tree and a tree of daily JSON-lines log files."""
+    from playlake.sources.text_files import read_catalog_json, read_log_json
+
+    return run_warehouse(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
+
+
+def run_lake_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
+    """:func:`run_lake` over a catalog JSON tree and a tree of daily JSON-lines log files."""
+    from playlake.sources.text_files import read_catalog_json, read_log_json
+
+    return run_lake(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
+
+
+def run_serving_from_files(spark: SparkSession, csv_root: str, out: str, num_buckets: int = 64) -> DataFrame:
+    """:func:`run_serving` over a folder of daily CSV exports."""
+    from playlake.sources.csv_files import read_event_csv
+
+    return run_serving(spark, read_event_csv(spark, csv_root), out, num_buckets)

@@ -10,8 +10,12 @@ from playlake.functions import empty_to_null, sci_text_to_long
 from playlake.schemas import CSV_FIELDS
 
 # Options that make Spark's CSV reader and writer agree byte for byte: quotes
-# are escaped by doubling, no whitespace is trimmed, and an empty field stays
-# the empty string rather than becoming NULL.
+# are escaped by doubling and no whitespace is trimmed.
+#
+# Reading keeps every field as text: an empty field stays the empty string.
+# Spark turns a field equal to ``nullValue`` into NULL, so the readers set it to
+# the NUL character, which does not occur in text exports.
+_NO_NULL_TEXT = "\u0000"
 _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -21,19 +25,26 @@ _CSV_OPTIONS = {
 }
 
 
-def read_event_csv(spark: SparkSession, root: str, fields=CSV_FIELDS) -> DataFrame:
+def read_event_csv(spark: SparkSession, root: str, fields=CSV_FIELDS, multi_line: bool = False) -> DataFrame:
     """Read every daily CSV export below ``root`` as text, skipping each file's header.
 
     Fields are addressed by the header names; every column stays text so that
-    nothing is lost before typing.  The file path is kept for arrival order.
+    nothing is lost before typing, and an empty field, quoted or not, is the
+    empty string (the exports have no NULL).  Rows carry source_file and
+    line_no (the header is line 1) for arrival order.  Files are read in
+    splits; set ``multi_line`` only for exports with line breaks inside quoted
+    fields, which forces one task per file and numbers records, not lines.
     """
+    from playlake.sources.text_files import _positioned, number_rows
+
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     df = (
-        spark.read.options(**_CSV_OPTIONS).option("header", "true").option("multiLine", "true")
-        .option("recursiveFileLookup", "true").option("emptyValue", "").option("nullValue", None)
-        .schema(schema).csv(root)
+        spark.read.options(**_CSV_OPTIONS).option("header", "true").option("multiLine", str(multi_line).lower())
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("emptyValue", "")
+        .option("nullValue", _NO_NULL_TEXT).schema(schema).csv(root)
     )
-    return df.select(F.col("_metadata.file_path").alias("source_file"), *fields)
+    numbered = number_rows(_positioned(df), first=2)
+    return numbered.select("source_file", "line_no", *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields])
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
@@ -49,7 +60,7 @@ def read_quoted_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.options(**_CSV_OPTIONS).option("header", "true").option("multiLine", "true")
-        .option("emptyValue", "").schema(schema).csv(path)
+        .option("emptyValue", "").option("nullValue", _NO_NULL_TEXT).schema(schema).csv(path)
     )
 
 

@@ -33,7 +33,7 @@ def first_record_per_file(spark: SparkSession, root: str, schema: T.StructType)
     """
     text = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-        .option("wholetext", "true").text(root)
+        .text(root, wholetext=True)
     )
     first = F.substring_index(F.col("value"), "\n", 1)
     return text.select(
