@@ -3,10 +3,11 @@
 All joins are equi-joins on exact text: no trimming, case folding or Unicode
 normalisation, and NULL keys never match.  No side is forced to broadcast: the
 catalog grows with the data, so the planner (and adaptive execution, from
-measured sizes) picks the strategy.  Adaptive skew handling splits the
-partition of a play key that holds a large share of the plays; the catalog side
-of each lookup is reduced to one row per key first, so a split never
-multiplies output.
+measured sizes) picks the strategy.  Plays concentrate on a few popular songs,
+so the play-to-catalog joins split hot keys explicitly
+(:mod:`playlake.operators.skew`): the keys are found from a small sample of
+the plays, their plays are spread over several tasks and only their catalog
+rows are copied.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import round_seconds
+from playlake.operators.skew import hot_keys, salted_join
+
+# Fraction of the plays sampled to find hot join keys.
+SKEW_SAMPLE_FRACTION = 0.01
 
 
 def join_song_artist(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -55,7 +60,8 @@ def match_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def lookup_first_match(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def lookup_first_match(plays: DataFrame, songs: DataFrame, artists: DataFrame,
+                       sample_fraction: float = SKEW_SAMPLE_FRACTION, salt_by=("source_file", "line_no")) -> DataFrame:
     """Attach song_id and artist_id of the first matching catalog song to every play.
 
     A play matches when song = title, artist = the stored name of the song's
@@ -63,21 +69,23 @@ def lookup_first_match(plays: DataFrame, songs: DataFrame, artists: DataFrame) -
     output row per input play; both ids NULL without a match.
     """
     keys = match_keys(songs, artists)
-    cond = (
-        (F.col("song") == F.col("_m_title"))
-        & (F.col("artist") == F.col("_m_name"))
-        & (round_seconds("length") == F.col("_m_duration"))
-    )
-    return plays.join(keys, cond, "left").drop("_m_title", "_m_name", "_m_duration")
+    play_keys = [F.col("song"), F.col("artist"), round_seconds("length")]
+    lookup_keys = [F.col("_m_title"), F.col("_m_name"), F.col("_m_duration")]
+    hot = hot_keys(plays, play_keys, sample_fraction)
+    joined = salted_join(plays, keys, play_keys, lookup_keys, "left", list(salt_by), hot)
+    return joined.drop("_m_title", "_m_name", "_m_duration")
 
 
-def join_plays_catalog(plays: DataFrame, catalog: DataFrame, catalog_cols=("song_id", "artist_id", "duration")) -> DataFrame:
+def join_plays_catalog(plays: DataFrame, catalog: DataFrame, catalog_cols=("song_id", "artist_id", "duration"),
+                       sample_fraction: float = SKEW_SAMPLE_FRACTION, salt_by=("source_file", "line_no")) -> DataFrame:
     """Pair each play with every catalog record of the same title and artist name (may multiply rows)."""
     cat = catalog.select(
         F.col("title").alias("_c_title"), F.col("artist_name").alias("_c_artist"), *catalog_cols
     )
-    cond = (F.col("song") == F.col("_c_title")) & (F.col("artist") == F.col("_c_artist"))
-    return plays.join(cat, cond, "inner").drop("_c_title", "_c_artist")
+    play_keys = [F.col("song"), F.col("artist")]
+    cat_keys = [F.col("_c_title"), F.col("_c_artist")]
+    hot = hot_keys(plays, play_keys, sample_fraction)
+    return salted_join(plays, cat, play_keys, cat_keys, "inner", list(salt_by), hot).drop("_c_title", "_c_artist")
 
 
 def join_plays_catalog_time(pairs: DataFrame, time: DataFrame) -> DataFrame:
