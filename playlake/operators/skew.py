@@ -6,9 +6,10 @@ keys keeps its partitioning and so is never split.  These helpers split hot
 keys explicitly and exactly:
 
 1. ``hot_keys`` estimates each key's share from a seeded sample of the large
-   side and keeps the keys above ``min_share``; there are at most
-   ``1 / min_share`` such keys, and at most ``max_keys`` are kept.  Keys left
-   out are still joined exactly, just without being split.
+   side and keeps the keys above ``min_share`` -- by default the share of one
+   average shuffle partition, since a smaller key fits in one task anyway.
+   There are at most ``1 / min_share`` such keys, and at most ``max_keys`` are
+   kept.  Keys left out are still joined exactly, just without being split.
 2. ``salted_join`` gives each large-side row of a hot key a salt in
    ``0 .. n-1`` from a hash of columns that identify the row, and copies the
    small-side rows of that key once per salt.  Other keys get salt 0.  Joining
@@ -32,15 +33,21 @@ def hot_keys(
     df: DataFrame,
     keys: Sequence[Column],
     fraction: float = 0.01,
-    min_share: float = 0.001,
+    min_share: float | None = None,
     max_keys: int = 1000,
     seed: int = 17,
+    min_sampled: int = 10,
 ) -> list[tuple[tuple, float]]:
     """Keys (as value tuples) whose estimated share of ``df``'s rows is at least ``min_share``.
 
-    One sampled aggregation computes the per-key counts and the sample total
-    together (a grouping set with the empty group), so the sample is read once.
+    ``min_share`` defaults to ``1 / spark.sql.shuffle.partitions``.  A key must
+    also appear at least ``min_sampled`` times in the sample, so sampling noise
+    on small inputs does not mark keys as hot.  One sampled aggregation computes
+    the per-key counts and the sample total together (a grouping set with the
+    empty group), so the sample is read once.
     """
+    if min_share is None:
+        min_share = 1.0 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = [f"_k{i}" for i in range(len(keys))]
     sample = df.select(*[k.alias(n) for k, n in zip(keys, names)]).sample(fraction=fraction, seed=seed)
     grouped = (
@@ -58,7 +65,7 @@ def hot_keys(
         if any(r[n] is None for n in names):
             continue
         share = r["_n"] / total
-        if share >= min_share:
+        if share >= min_share and r["_n"] >= min_sampled:
             out.append((tuple(r[n] for n in names), share))
     return out
 

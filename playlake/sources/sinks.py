@@ -23,14 +23,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], num_partitions: int | None = None) -> None:
     """Write a Parquet dataset partitioned into folders by ``by``.
 
-    Rows are range-partitioned on the partition columns first, so each folder is
-    written by one or a few tasks (few files per folder), and a folder holding a
-    large share of the rows is still split across several tasks.
+    Rows are range-partitioned on the partition columns followed by a hash of
+    the whole row.  Each task then covers a contiguous run of folders (few
+    files per folder), and a folder holding a large share of the rows -- with
+    few folders, such as one per month, every folder does -- is still split
+    evenly across many tasks.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*df.columns).alias("_spread")
     (
-        df.repartitionByRange(n, *by).sortWithinPartitions(*by)
+        df.select("*", spread).repartitionByRange(n, *by, "_spread").drop("_spread")
+        .sortWithinPartitions(*by)
         .write.mode("errorifexists").partitionBy(*by).parquet(path)
     )
 
