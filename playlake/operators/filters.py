@@ -57,3 +57,16 @@ def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
 def first_rows_per_group_of_copies(df: DataFrame, position) -> DataFrame:
     """Drop redelivered copies: keep one row per position (file, line); copies are identical."""
     return df.dropDuplicates(list(position))
+
+
+def preview(df: DataFrame, n: int = 5, order=None) -> DataFrame:
+    """The first ``n`` rows; ordered by ``order`` when given, so the preview repeats from run to run."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate daily batches by column name, keeping duplicates."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

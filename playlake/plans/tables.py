@@ -49,3 +49,32 @@ def insert_select(df: DataFrame, target_schema, columns: Sequence[str] | None =
             c = F.round(c, 0)
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(cols)
+
+
+def replace_table(spark: SparkSession, database: str, name: str, df: DataFrame, root: str,
+                  partition_by: Sequence[str] = ()) -> str:
+    """Empty-and-reload ``database.name`` with ``df``: write a new version folder, then publish it.
+
+    Readers of the table name see either the old rows or the new ones, never a
+    mix and never duplicates from a rerun.  Returns the new folder.
+    """
+    import uuid
+
+    path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    publish(spark, database, name, path, partitioned=bool(partition_by))
+    return path
+
+
+def reset_tables(spark: SparkSession, database: str, specs: dict, root: str) -> dict[str, str]:
+    """Create ``database`` if needed and point each named table at a new, empty table of its schema.
+
+    ``specs`` maps table names to ``StructType`` schemas.  Returns the new
+    folders by table name.
+    """
+    create_namespace(spark, database)
+    return {name: replace_table(spark, database, name, spark.createDataFrame([], schema), root)
+            for name, schema in specs.items()}

@@ -25,6 +25,11 @@ def read_json_tree(spark: SparkSession, root: str, schema: T.StructType | None =
     return df.select(F.col("_metadata.file_path").alias("source_file"), *df.columns)
 
 
+def stage_json_auto(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Bulk-load JSON records below ``root`` into a typed staging layout, keys matched to column names."""
+    return read_json_tree(spark, root, schema).drop("source_file")
+
+
 def first_record_per_file(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read only the first record of each ``*.json`` file below ``root``.
 
