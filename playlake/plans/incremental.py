@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.operators.filters import filter_plays
-from playlake.operators.keyed import dense_ids, insert_ignore, upsert_columns
+from playlake.operators.keyed import insert_ignore, upsert_columns
 from playlake.plans import star
-from playlake.schemas import LOG_EVENT_SCHEMA, LOG_FIELDS, LOG_POSITION, SONGPLAYS_COLUMNS
+from playlake.schemas import LOG_EVENT_SCHEMA, LOG_FIELDS, LOG_POSITION
 from playlake.sources.json_files import LOG_JSON_PATHS, parse_json_lines, stage_json_paths
 
 
@@ -77,9 +77,7 @@ def merge_time(stored_time: DataFrame, batch_events: DataFrame) -> DataFrame:
 
 def append_songplays(stored_max_id: int, batch_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows for the batch's plays, numbered from ``stored_max_id + 1`` without gaps."""
-    rows = star.songplays_upsert_rows(batch_events, catalog)
-    numbered = dense_ids(rows, ["start_time", "source_file", "line_no"], start=stored_max_id + 1, id_col="songplay_id")
-    return numbered.select(*SONGPLAYS_COLUMNS)
+    return star.songplays_upsert(batch_events, catalog, first_id=stored_max_id + 1)
 
 
 def max_id(table: DataFrame, id_col: str = "songplay_id") -> int:

@@ -186,10 +186,22 @@ def songplays_upsert_rows(events: DataFrame, catalog: DataFrame | None = None, s
 
 def songplays_upsert(events: DataFrame, catalog: DataFrame | None = None, first_id: int = 1,
                      songs: DataFrame | None = None, artists: DataFrame | None = None) -> DataFrame:
-    """Every play as a fact row; dense ids from ``first_id`` in (start_time NULLs first, source_file, line_no)."""
-    rows = songplays_upsert_rows(events, catalog, songs, artists)
-    numbered = dense_ids(rows, ["start_time", "source_file", "line_no"], start=first_id, id_col="songplay_id")
-    return numbered.select(*SONGPLAYS_COLUMNS)
+    """Every play as a fact row; dense ids from ``first_id`` in (start_time NULLs first, source_file, line_no).
+
+    The id order uses play columns only and the lookup keeps exactly one row
+    per play, so the plays are numbered first and looked up afterwards: the
+    numbering materialises only the plays, and the join runs once.
+    """
+    if songs is None or artists is None:
+        songs, artists = songs_upsert(catalog), artists_upsert(catalog)
+    start = epoch_ms_to_timestamp("ts")
+    plays = filter_plays(events).select(
+        "source_file", "line_no", start.alias("start_time"), timestamp_to_date(start).alias("start_date"),
+        F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent"), "song", "artist", "length",
+    )
+    numbered = dense_ids(plays, ["start_time", "source_file", "line_no"], start=first_id, id_col="songplay_id")
+    return lookup_first_match(numbered, songs, artists).select(*SONGPLAYS_COLUMNS)
 
 
 def songplays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
