@@ -309,3 +309,33 @@ UNION ALL SELECT 'songplays', 'songplay_id', 'primary_key', coalesce(sum(n), 0)
 def star_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null and primary-key violations of the warehouse-profile star (keys are not enforced)."""
     return quality.star_constraint_report(_ev(spark, data_dir), _cat(spark, data_dir))
+
+
+INACTIVITY_SESSIONS_SQL = f"""
+WITH {ONE_PER_LINE},
+r AS (SELECT userId, ts, sessionId, page,
+             CASE WHEN ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS brk
+      FROM lines WHERE userId <> '' AND ts IS NOT NULL),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY userId ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sess FROM r)
+SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(max(ts) * 1000) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionId) AS app_sessions
+FROM s GROUP BY userId, sess"""
+
+
+def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions split where a user is inactive for more than 30 minutes, with the app session ids they contain."""
+    return reports.inactivity_sessions(_ev(spark, data_dir))
+
+
+PAID_CONVERSION_SQL = """
+SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS first_seen,
+       make_timestamp(min(CASE WHEN level = 'paid' THEN ts END) * 1000) AS first_paid,
+       (min(CASE WHEN level = 'paid' THEN ts END) - min(ts)) / 86400000.0 AS days_to_paid,
+       min(CASE WHEN level = 'paid' THEN ts END) IS NOT NULL AS converted
+FROM log_events WHERE userId <> '' AND ts IS NOT NULL GROUP BY userId"""
+
+
+def paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from each user's first event to their first paid-level event."""
+    return reports.paid_conversion(_ev(spark, data_dir))

@@ -290,3 +290,55 @@ def user_level_history(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
         F.col("userId").alias("user_id"), "level", valid_from.alias("valid_from"), next_from.alias("valid_to"),
         next_from.isNull().alias("is_current"),
     )
+
+
+def inactivity_sessions(events: DataFrame, gap_minutes: int = 30, chunk_ms: int = 86_400_000) -> DataFrame:
+    """Split each user's activity into sessions; a gap longer than ``gap_minutes`` starts a new one.
+
+    Returns one row per (user, session): user_id, session_start, session_end
+    (first and last event time), events, plays, and app_sessions, the number
+    of distinct app session ids inside, which shows where the app's own
+    session ids and inactivity disagree.  Events with NULL ts or no user id
+    are skipped; redelivered copies of a line count once.
+
+    Sessions are found per (user, day) first with Spark's session windows,
+    then sessions that touch across day boundaries are merged over those few
+    summaries per user, so one very active user is not one task.
+    """
+    gap_ms = gap_minutes * 60_000
+    rows = filter_logged_in_user(filter_has_time(_one_per_position(events))).select(
+        "userId", "ts", "sessionId", _is_play().cast("int").alias("_play"),
+        epoch_ms_to_timestamp("ts").alias("_t"), F.floor(F.col("ts") / chunk_ms).alias("_chunk"))
+    pieces = rows.groupBy("userId", "_chunk", F.session_window("_t", f"{gap_minutes} minutes").alias("_w")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
+        F.sum("_play").alias("plays"), F.collect_set("sessionId").alias("_sids"))
+    w = Window.partitionBy("userId").orderBy("_first", "_last")
+    starts = pieces.select(
+        "*", (F.col("_first") - F.lag("_last").over(w) > gap_ms).alias("_gap"), F.row_number().over(w).alias("_rn"))
+    numbered = starts.select(
+        "*", F.sum(F.when((F.col("_rn") == 1) | F.col("_gap"), 1).otherwise(0)).over(w).alias("_session"))
+    merged = numbered.groupBy("userId", "_session").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("events").alias("events"),
+        F.sum("plays").alias("plays"), F.array_distinct(F.flatten(F.collect_list("_sids"))).alias("_sids"))
+    return merged.select(
+        F.col("userId").alias("user_id"), epoch_ms_to_timestamp("_first").alias("session_start"),
+        epoch_ms_to_timestamp("_last").alias("session_end"), F.col("events").cast("long").alias("events"),
+        F.col("plays").cast("long").alias("plays"), F.size("_sids").cast("long").alias("app_sessions"))
+
+
+def paid_conversion(events: DataFrame) -> DataFrame:
+    """Per user: first event, first paid-level event, days between them, and whether the user ever paid.
+
+    Users whose first event is already paid have zero days; users never seen
+    on the paid level have NULL first_paid and days_to_paid.
+    """
+    rows = filter_logged_in_user(filter_has_time(events))
+    paid_ts = F.when(F.col("level") == F.lit("paid"), F.col("ts"))
+    per_user = rows.groupBy("userId").agg(F.min("ts").alias("_first"), F.min(paid_ts).alias("_paid"))
+    return per_user.select(
+        F.col("userId").alias("user_id"),
+        epoch_ms_to_timestamp("_first").alias("first_seen"),
+        epoch_ms_to_timestamp("_paid").alias("first_paid"),
+        ((F.col("_paid") - F.col("_first")) / 86_400_000.0).alias("days_to_paid"),
+        F.col("_paid").isNotNull().alias("converted"),
+    )

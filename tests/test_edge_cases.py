@@ -191,3 +191,18 @@ def test_two_batches_equal_their_union(spark):
                           b2, ["user_id"], ["level"], ["source_file", "line_no"])
     once = upsert_columns(empty, b1.unionByName(b2), ["user_id"], ["level"], ["source_file", "line_no"])
     assert sorted(step.collect()) == sorted(once.collect())
+
+
+def test_inactivity_gap_longer_than_thirty_minutes_starts_a_new_session(spark):
+    from playlake.plans import reports
+
+    t0 = 1541000000000
+    ev = rows.events(spark, [
+        {"ts": t0, "sessionId": 1}, rows.play(ts=t0 + 29 * 60_000, sessionId=1),
+        {"ts": t0 + 59 * 60_000, "sessionId": 2},
+        {"ts": t0 + 200 * 60_000, "sessionId": 2},
+    ])
+    got = sorted((r.events, r.plays, r.app_sessions) for r in reports.inactivity_sessions(ev).collect())
+    assert got == [(1, 0, 1), (3, 1, 2)]
+    ev2 = rows.events(spark, [{"ts": t0}, {"ts": t0 + 30 * 60_000}, {"ts": t0 + 60 * 60_000 + 1}])
+    assert sorted(r.events for r in reports.inactivity_sessions(ev2).collect()) == [1, 2]

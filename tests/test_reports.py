@@ -12,7 +12,7 @@ NAMES = [
     "top_songs", "top_artists", "plays_by_hour_weekday", "daily_plays_by_level", "daily_active_users",
     "session_summary", "user_listening_summary", "repeat_listens", "plays_by_state",
     "artist_listener_counts", "song_year_plays", "duplicate_events_report", "late_events_report",
-    "log_quality_report", "star_constraint_report",
+    "log_quality_report", "star_constraint_report", "inactivity_sessions", "paid_conversion",
 ]
 
 
