@@ -33,17 +33,15 @@ def stage_json_auto(spark: SparkSession, root: str, schema: T.StructType) -> Dat
 def first_record_per_file(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read only the first record of each ``*.json`` file below ``root``.
 
-    Each file is read whole and cut at its first newline, so later records are
-    never parsed.
+    Files are read in splits with line numbers; per file, the first non-blank
+    line is kept by a partial aggregation, so a large file is neither read by
+    one task nor parsed beyond its first record.
     """
-    text = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-        .text(root, wholetext=True)
-    )
-    first = F.substring_index(F.col("value"), "\n", 1)
-    return text.select(
-        F.col("_metadata.file_path").alias("source_file"), F.from_json(first, schema).alias("r")
-    ).select("source_file", "r.*")
+    from playlake.sources.text_files import numbered_lines
+
+    lines = numbered_lines(spark, root, "*.json").where(F.trim("value") != "")
+    first = lines.groupBy("source_file").agg(F.min_by("value", "line_no").alias("value"))
+    return first.select("source_file", F.from_json("value", schema).alias("r")).select("source_file", "r.*")
 
 
 def first_record_of_each_file(records: DataFrame) -> DataFrame:
