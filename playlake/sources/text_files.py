@@ -5,7 +5,10 @@ line-based readers do not report line numbers.  Reading each file whole would
 put a large file into one task, so instead every file is read in splits as
 usual, each row's position inside its split is derived from the row id, and
 the lines of earlier splits of the same file are added as an offset.  The
-offsets come from a table with one row per split, small whatever the data.
+offsets come from a table with one row per split (about one per 128 MB of
+input), keyed by a hash of the path.  It is broadcast when the scan's split
+count -- bounded from the file listing before anything runs -- is at most
+``MAX_BROADCAST_SPLITS``; beyond that it is joined by a regular shuffle join.
 """
 
 from __future__ import annotations
@@ -16,33 +19,44 @@ from pyspark.sql import types as T
 
 from playlake.schemas import CATALOG_RECORD_SCHEMA, LOG_EVENT_SCHEMA
 
+# Largest split table broadcast to every task: 32 bytes a row, 64 MB in all.
+MAX_BROADCAST_SPLITS = 2_000_000
+
 
 def _positioned(df: DataFrame) -> DataFrame:
     """Add the split and row-id columns that :func:`number_rows` needs; call right after a file read."""
     return df.select(
         "*",
         F.col("_metadata.file_path").alias("source_file"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
 
 
+def split_bound(df: DataFrame) -> int:
+    """An upper bound on the number of file splits a scan reads: one per partition plus one per file."""
+    return df.rdd.getNumPartitions() + len(df.inputFiles())
+
+
 def number_rows(positioned: DataFrame, first: int = 1, col: str = "line_no") -> DataFrame:
     """Number the rows of each file ``first``, ``first + 1``, ... in file order.
 
     ``positioned`` comes from :func:`_positioned` applied to a line-based file
     read, so each split's rows carry consecutive row ids in file order.
     """
-    splits = positioned.groupBy("source_file", "_block", "_pid").agg(
+    splits = positioned.groupBy("source_file", "_file", "_block", "_pid").agg(
         F.min("_mid").alias("_first_mid"), F.count(F.lit(1)).alias("_n"))
     per_file = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "source_file", "_block", "_pid", "_first_mid",
+        "_file", "_block", "_pid", "_first_mid",
         F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_offset"),
     )
-    keep = [c for c in positioned.columns if c not in ("source_file", "_block", "_pid", "_mid")]
-    return positioned.join(F.broadcast(offsets), ["source_file", "_block", "_pid"]).select(
+    if split_bound(positioned) <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    keep = [c for c in positioned.columns if c not in ("source_file", "_file", "_block", "_pid", "_mid")]
+    return positioned.join(offsets, ["_file", "_block", "_pid"]).select(
         "source_file",
         (F.col("_offset") + F.col("_mid") - F.col("_first_mid") + F.lit(first)).cast("int").alias(col),
         *keep,
