@@ -27,16 +27,14 @@ from playlake.functions import (
     timestamp_to_date,
 )
 from playlake.operators.filters import filter_has_time, filter_plays
-from playlake.operators.joins import join_plays_catalog, lookup_first_match
+from playlake.operators.joins import join_plays_catalog, join_plays_catalog_time, lookup_first_match
 from playlake.operators.keyed import dense_ids, first_and_last_by_key, first_by_key, sparse_ids
 from playlake.schemas import (
-    ARTISTS_COLUMNS,
     CATALOG_POSITION,
     LAKE_TIME_ZONE,
     LOG_POSITION,
     SONGPLAYS_COLUMNS,
     SONGS_COLUMNS,
-    USERS_COLUMNS,
 )
 
 _ARTIST_FIELDS = [
@@ -246,8 +244,6 @@ def songplays_lake(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_
 
 def plays_catalog_time(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_ZONE) -> DataFrame:
     """Matched play/record pairs with the local start_time and its year and month from the time dimension."""
-    from playlake.operators.joins import join_plays_catalog_time
-
     plays = filter_has_time(filter_plays(events))
     pairs = join_plays_catalog(plays, catalog, ("song_id", "artist_id")).select(
         "source_file", "line_no", "song_id", "artist_id", epoch_ms_to_local("ts", zone).alias("start_time")
@@ -256,11 +252,3 @@ def plays_catalog_time(events: DataFrame, catalog: DataFrame, zone: str = LAKE_T
         "source_file", "line_no", "song_id", "artist_id", "start_time", "year", "month"
     )
 
-
-__all__ = [
-    "ARTISTS_COLUMNS", "USERS_COLUMNS",
-    "artists_lake", "artists_upsert", "artists_warehouse", "first_match_lookup", "plays_catalog_time",
-    "songplays_lake", "songplays_upsert", "songplays_upsert_rows", "songplays_warehouse", "songs_lake",
-    "songs_upsert", "songs_warehouse", "time_from_timestamps", "time_lake", "time_upsert", "time_warehouse",
-    "users_lake", "users_upsert", "users_warehouse",
-]
