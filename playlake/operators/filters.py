@@ -54,9 +54,9 @@ def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
     return (df.select(*cols) if cols else df).distinct()
 
 
-def first_rows_per_group_of_copies(df: DataFrame, position) -> DataFrame:
-    """Drop redelivered copies: keep one row per position (file, line); copies are identical."""
-    return df.dropDuplicates(list(position))
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies (identical rows at the same file and line) with a hash-based DISTINCT."""
+    return df.distinct()
 
 
 def preview(df: DataFrame, n: int = 5, order=None) -> DataFrame:

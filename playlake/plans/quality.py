@@ -17,32 +17,50 @@ from playlake.functions import epoch_ms_to_timestamp
 from playlake.operators.keyed import check_constraints
 from playlake.plans import star
 from playlake.schemas import LOG_FIELDS, STAR_NOT_NULL, STAR_PRIMARY_KEYS
+from playlake.session import checkpointed
 
 
-def _per_line(events: DataFrame, fields) -> DataFrame:
-    """One row per (source_file, line_no) with its number of copies and the (identical) field values."""
-    return events.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(f, ignorenulls=False).alias(f) for f in fields]
-    )
+def _fingerprints(fields) -> list:
+    """Two independently seeded 64-bit hashes of the row's fields (NULLs included)."""
+    return [F.xxhash64(F.lit(seed), *fields).alias(f"_fp{seed}") for seed in (1, 2)]
 
 
 def duplicate_events_report(events: DataFrame) -> DataFrame:
-    """Per log file: rows, distinct lines, redelivered rows, and lines repeating the previous line."""
-    lines = _per_line(events, LOG_FIELDS)
-    prev = lines.select(
-        F.col("source_file").alias("_pf"), (F.col("line_no") + 1).alias("_pl"),
-        *[F.col(f).alias(f"_prev_{f}") for f in LOG_FIELDS],
-    )
-    cond = [lines.source_file == prev._pf, lines.line_no == prev._pl] + [
-        lines[f].eqNullSafe(prev[f"_prev_{f}"]) for f in LOG_FIELDS
-    ]
+    """Per log file: rows, distinct lines, redelivered rows, and lines repeating the previous line.
+
+    Lines are compared through narrow 128-bit fingerprints first: one
+    aggregation on (file, line, fingerprint) collapses copies and counts them,
+    and a line whose fingerprint equals that of the line before it becomes a
+    candidate.  Equal rows always have equal fingerprints, so every repeat is a
+    candidate; candidates are then checked on the full fields, so the count is
+    exact.  Whole rows are read once more, for that check only.  The narrow
+    per-line table and the few candidate rows are each checkpointed, because
+    several branches read them.
+    """
+    fields = [F.col(f) for f in LOG_FIELDS]
+    lines = checkpointed(events.select("source_file", "line_no", *_fingerprints(fields)).groupBy(
+        "source_file", "line_no", "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies")))
+    prev = lines.select(F.col("source_file").alias("_pf"), (F.col("line_no") + 1).alias("_pl"),
+                        F.col("_fp1").alias("_q1"), F.col("_fp2").alias("_q2"))
+    candidates = lines.join(
+        prev, (lines.source_file == prev._pf) & (lines.line_no == prev._pl)
+        & (lines._fp1 == prev._q1) & (lines._fp2 == prev._q2), "left_semi",
+    ).where(F.col("line_no") > 1).select("source_file", "line_no")
+    # Exact check on the full fields of each candidate line and of the line before it.
+    keys = candidates.select("source_file", "line_no", F.explode(F.array(F.lit(0), F.lit(1))).alias("_back"))
+    wanted = keys.select("source_file", (F.col("line_no") - F.col("_back")).alias("line_no"), "_back")
+    wide = checkpointed(events.select("source_file", "line_no", F.struct(*fields).alias("_row")).join(
+        wanted, ["source_file", "line_no"]).distinct())
+    cur = wide.where(F.col("_back") == 0)
+    before = wide.where(F.col("_back") == 1).select(
+        F.col("source_file").alias("_bf"), (F.col("line_no") + 1).alias("_bl"), F.col("_row").alias("_brow"))
     retries = (
-        lines.join(prev, cond, "left_semi").where(F.col("line_no") > 1)
+        cur.join(before, (cur.source_file == before._bf) & (cur.line_no == before._bl) & (cur._row == before._brow),
+                 "left_semi")
         .groupBy("source_file").agg(F.count(F.lit(1)).alias("retries"))
     )
     per_file = lines.groupBy("source_file").agg(
-        F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("lines")
-    )
+        F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("lines"))
     return per_file.join(retries, "source_file", "left").select(
         "source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("redelivered"),
         F.coalesce("retries", F.lit(0)).cast("long").alias("retries"),

@@ -18,9 +18,14 @@ from playlake.plans import star
 from playlake.schemas import LOG_POSITION
 
 
-def _one_per_position(events: DataFrame) -> DataFrame:
-    """Rows that repeat a (source_file, line_no) are redelivered copies; keep one."""
-    return events.dropDuplicates(LOG_POSITION)
+def _one_per_position(events: DataFrame, cols) -> DataFrame:
+    """Rows that repeat a (source_file, line_no) are redelivered copies; keep one.
+
+    Copies are identical, so a DISTINCT over the position and the needed
+    columns keeps one of each; it groups on the columns themselves and so runs
+    as a hash aggregation, partially before the shuffle.
+    """
+    return events.select(*LOG_POSITION, *[c for c in cols if c not in LOG_POSITION]).distinct()
 
 
 def _is_play():
@@ -180,7 +185,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Per session: user, events, plays, distinct (song, artist) pairs, first and last event time."""
-    rows = _one_per_position(events)
+    rows = _one_per_position(events, ["sessionId", "userId", "page", "ts", "song", "artist"])
     base = rows.groupBy("sessionId").agg(
         F.max(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("_user"),
         F.count(F.lit(1)).alias("events"),
@@ -208,7 +213,7 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def user_listening_summary(events: DataFrame) -> DataFrame:
     """Per user: plays, sessions, first and last play time, and the level of the latest event."""
-    rows = filter_logged_in_user(_one_per_position(events))
+    rows = filter_logged_in_user(_one_per_position(events, ["userId", "page", "ts", "level", "sessionId"]))
     play_ts = F.when(_is_play(), F.col("ts"))
     base = rows.groupBy("userId").agg(
         F.count_if(_is_play()).alias("plays"),
@@ -226,7 +231,7 @@ def user_listening_summary(events: DataFrame) -> DataFrame:
 
 def repeat_listens(events: DataFrame) -> DataFrame:
     """(user, song, artist) played at least twice: count and first and last time."""
-    plays = filter_logged_in_user(filter_plays(_one_per_position(events)))
+    plays = filter_logged_in_user(filter_plays(events)).select(*LOG_POSITION, "userId", "song", "artist", "ts").distinct()
     return (
         plays.groupBy("userId", "song", "artist")
         .agg(F.count(F.lit(1)).alias("plays"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
@@ -306,7 +311,8 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30, chunk_ms: int
     summaries per user, so one very active user is not one task.
     """
     gap_ms = gap_minutes * 60_000
-    rows = filter_logged_in_user(filter_has_time(_one_per_position(events))).select(
+    rows = filter_logged_in_user(filter_has_time(
+        _one_per_position(events, ["userId", "ts", "sessionId", "page"]))).select(
         "userId", "ts", "sessionId", _is_play().cast("int").alias("_play"),
         epoch_ms_to_timestamp("ts").alias("_t"), F.floor(F.col("ts") / chunk_ms).alias("_chunk"))
     pieces = rows.groupBy("userId", "_chunk", F.session_window("_t", f"{gap_minutes} minutes").alias("_w")).agg(
