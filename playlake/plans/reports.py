@@ -105,12 +105,16 @@ def top_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
 def top_artists(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played artists among resolved plays, ties to the smaller artist_id."""
     rows = star.songplays_upsert_rows(events, catalog).where(F.col("artist_id").isNotNull())
-    plays = rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = rows.select("artist_id", "user_id").distinct().groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
-    songs = rows.select("artist_id", "song_id").distinct().groupBy("artist_id").agg(F.count(F.lit(1)).alias("songs"))
-    top = plays.orderBy(F.desc("plays"), "artist_id").limit(k)
+    # One pass over the facts: counts per (artist, user, song), then per artist.
+    triples = rows.groupBy("artist_id", "user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
+    per_artist = triples.groupBy("artist_id").agg(
+        F.sum("n").cast("long").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct("song_id").alias("songs"),
+    )
+    top = per_artist.orderBy(F.desc("plays"), "artist_id").limit(k)
     names = star.artists_upsert(catalog).select("artist_id", "name")
-    ranked = top.join(listeners, "artist_id").join(songs, "artist_id").join(names, "artist_id", "left")
+    ranked = top.join(names, "artist_id", "left")
     return ranked.select(
         F.row_number().over(Window.orderBy(F.desc("plays"), "artist_id")).alias("rank"),
         "artist_id", "name", "plays", "listeners", "songs",
