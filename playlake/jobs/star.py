@@ -58,7 +58,7 @@ SONGS_LAKE_SCHEMA = T.StructType([
 def songs_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs dataset written as Parquet partitioned by year and artist_id; returns what reads back."""
     path = work_dir(spark, "songs_lake")
-    write_partitioned(star.songs_lake(inputs.catalog_songs(spark, data_dir)), path, ["year", "artist_id"])
+    write_partitioned(star.songs_lake(inputs.catalog_songs(spark, data_dir)), path, ["year", "artist_id"], method="range")
     return spark.read.schema(SONGS_LAKE_SCHEMA).parquet(path).select("song_id", "title", "artist_id", "year", "duration")
 
 

@@ -100,7 +100,7 @@ def run_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, ou
 
 def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str) -> DataFrame:
     """Write the five lake datasets; songs by (year, artist_id), time and songplays by (year, month)."""
-    write_partitioned(star.songs_lake(catalog), f"{out}/songs", ["year", "artist_id"])
+    write_partitioned(star.songs_lake(catalog), f"{out}/songs", ["year", "artist_id"], method="range")
     write_parquet(star.artists_lake(catalog), f"{out}/artists")
     write_parquet(star.users_lake(events), f"{out}/users")
     write_partitioned(star.time_lake(events), f"{out}/time", ["year", "month"])

@@ -20,23 +20,31 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], num_partitions: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], method: str = "rebalance",
+                      num_partitions: int | None = None) -> None:
     """Write a Parquet dataset partitioned into folders by ``by``.
 
-    Rows are range-partitioned on the partition columns followed by a hash of
-    the whole row.  Each task then covers a contiguous run of folders (few
-    files per folder), and a folder holding a large share of the rows -- with
-    few folders, such as one per month, every folder does -- is still split
-    evenly across many tasks.
+    ``method="rebalance"`` (the default) hash-partitions rows on the folder
+    columns through the ``rebalance`` hint: a folder is normally written by one
+    task, and adaptive execution splits a partition it measures as too large
+    (a folder with a large share of the rows goes to several tasks) and merges
+    small ones, without a sampling pass over the input.
+
+    ``method="range"`` range-partitions on the folder columns plus a hash of
+    the row into ``num_partitions`` tasks (default: the shuffle partitions).
+    Each task writes a contiguous run of folders, so a layout with very many
+    small folders keeps every task busy; the price is one sampling pass over
+    the input to find the ranges.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*df.columns).alias("_spread")
-    (
-        df.select("*", spread).repartitionByRange(n, *by, "_spread").drop("_spread")
-        .sortWithinPartitions(*by)
-        .write.mode("errorifexists").partitionBy(*by).parquet(path)
-    )
+    if method == "rebalance":
+        arranged = df.hint("rebalance", *by)
+    elif method == "range":
+        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arranged = (df.select("*", F.xxhash64(*df.columns).alias("_spread"))
+                    .repartitionByRange(n, *by, "_spread").drop("_spread"))
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    arranged.sortWithinPartitions(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def bucket_of(key_cols: Sequence, num_buckets: int):
@@ -56,15 +64,14 @@ def write_keyed(
 
     Rows go to folder ``bucket=pmod(xxhash64(partition_key), num_buckets)``; inside
     a folder they are sorted by partition key, then clustering columns, so
-    Parquet row-group statistics also skip other keys.  Range partitioning on
-    (bucket, key, clustering) lets a very large key spread over several files.
+    Parquet row-group statistics also skip other keys.  The ``rebalance`` hint
+    sends each bucket to one task unless adaptive execution measures it as too
+    large, in which case it is split over several files.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*partition_key, *clustering]
     (
         df.withColumn(BUCKET_COL, bucket_of(partition_key, num_buckets))
-        .repartitionByRange(max(n, 1), BUCKET_COL, *order)
+        .hint("rebalance", BUCKET_COL)
         .sortWithinPartitions(BUCKET_COL, *order)
         .write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(path)
     )
