@@ -109,7 +109,7 @@ def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: st
     return table_counts(stored)
 
 
-def run_serving(spark: SparkSession, csv_events: DataFrame, out: str, num_buckets: int = 64) -> DataFrame:
+def run_serving(spark: SparkSession, csv_events: DataFrame, out: str, num_buckets: int | None = None) -> DataFrame:
     """Write the quoted play extract and the three keyed serving tables; return data row counts."""
     extract = serving.play_extract(csv_events)
     write_quoted_csv(extract.select(*EXTRACT_COLUMNS), f"{out}/extract")
@@ -142,7 +142,7 @@ def run_lake_from_files(spark: SparkSession, song_root: str, log_root: str, out:
     return run_lake(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
 
 
-def run_serving_from_files(spark: SparkSession, csv_root: str, out: str, num_buckets: int = 64) -> DataFrame:
+def run_serving_from_files(spark: SparkSession, csv_root: str, out: str, num_buckets: int | None = None) -> DataFrame:
     """:func:`run_serving` over a folder of daily CSV exports."""
     from playlake.sources.csv_files import read_event_csv
 

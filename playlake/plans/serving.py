@@ -77,28 +77,25 @@ def listeners_by_song(extract: DataFrame) -> DataFrame:
     return _keyed(serving_rows(extract), "listeners_by_song")
 
 
-def write_serving_table(df: DataFrame, path: str, table: str, num_buckets: int = 64) -> None:
+def write_serving_table(df: DataFrame, path: str, table: str, num_buckets: int | None = None) -> None:
     """Write a serving table laid out by its partition key and clustered by its clustering column."""
     pk, ck = LAYOUTS[table]
     write_keyed(df, path, pk, ck, num_buckets)
 
 
-def song_at(spark: SparkSession, path: str, session_id: int, item: int, num_buckets: int = 64) -> DataFrame:
+def song_at(spark: SparkSession, path: str, session_id: int, item: int) -> DataFrame:
     """Artist, title and length of the song at one position of one session (zero or one row)."""
-    rows = read_partition(spark, path, {"sessionId": session_id}, ["itemInSession"], num_buckets,
-                          key_types={"sessionId": "long"})
+    rows = read_partition(spark, path, {"sessionId": session_id})
     return rows.where(F.col("itemInSession") == F.lit(item).cast("int")).select("artist", "song_title", "length")
 
 
-def session_playlist(spark: SparkSession, path: str, user_id: int, session_id: int, num_buckets: int = 64) -> DataFrame:
+def session_playlist(spark: SparkSession, path: str, user_id: int, session_id: int) -> DataFrame:
     """A user's session in ascending itemInSession order: item, artist, title and the user's name."""
-    rows = read_partition(spark, path, {"userId": user_id, "sessionId": session_id}, ["itemInSession"], num_buckets,
-                          key_types={"userId": "long", "sessionId": "long"})
+    rows = read_partition(spark, path, {"userId": user_id, "sessionId": session_id})
     return rows.select("itemInSession", "artist", "song_title", "name")
 
 
-def song_listeners(spark: SparkSession, path: str, title: str, num_buckets: int = 64) -> DataFrame:
+def song_listeners(spark: SparkSession, path: str, title: str) -> DataFrame:
     """First and last name of every user who played ``title``, once per user id, ascending userId."""
-    rows = read_partition(spark, path, {"song_title": title}, ["userId"], num_buckets,
-                          key_types={"song_title": "string"})
+    rows = read_partition(spark, path, {"song_title": title})
     return rows.select("userId", "firstName", "lastName")

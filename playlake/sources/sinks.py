@@ -53,12 +53,15 @@ def bucket_of(key_cols: Sequence, num_buckets: int):
     return F.pmod(F.xxhash64(*cols), F.lit(num_buckets)).cast("int")
 
 
+LAYOUT_DIR = "_layout"
+
+
 def write_keyed(
     df: DataFrame,
     path: str,
     partition_key: Sequence[str],
     clustering: Sequence[str],
-    num_buckets: int = 64,
+    num_buckets: int | None = None,
 ) -> None:
     """Lay a table out so one partition key's rows are read without scanning the others.
 
@@ -66,15 +69,30 @@ def write_keyed(
     a folder they are sorted by partition key, then clustering columns, so
     Parquet row-group statistics also skip other keys.  The ``rebalance`` hint
     sends each bucket to one task unless adaptive execution measures it as too
-    large, in which case it is split over several files.
+    large, in which case it is split over several files.  ``num_buckets``
+    defaults to the session's shuffle partitions, which a cluster sizes to its
+    data.  The layout (bucket count, key and clustering columns and their
+    types) is stored beside the data in ``_layout``, which Parquet readers of
+    the table skip.
     """
+    spark = df.sparkSession
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*partition_key, *clustering]
     (
-        df.withColumn(BUCKET_COL, bucket_of(partition_key, num_buckets))
+        df.withColumn(BUCKET_COL, bucket_of(partition_key, n))
         .hint("rebalance", BUCKET_COL)
         .sortWithinPartitions(BUCKET_COL, *order)
         .write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(path)
     )
+    types = dict(df.dtypes)
+    layout = [(n, list(partition_key), list(clustering), [types[k] for k in partition_key])]
+    spark.createDataFrame(layout, "num_buckets int, partition_key array<string>, clustering array<string>, "
+                                  "key_types array<string>").coalesce(1).write.json(f"{path}/{LAYOUT_DIR}")
+
+
+def read_layout(spark: SparkSession, path: str) -> dict:
+    """The layout a keyed table was written with: num_buckets, partition_key, clustering, key_types."""
+    return spark.read.json(f"{path}/{LAYOUT_DIR}").first().asDict()
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -82,27 +100,23 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET_COL)
 
 
-def read_partition(
-    spark: SparkSession,
-    path: str,
-    key_values: dict,
-    clustering: Sequence[str],
-    num_buckets: int = 64,
-    key_types: dict | None = None,
-) -> DataFrame:
+def read_partition(spark: SparkSession, path: str, key_values: dict) -> DataFrame:
     """Rows of one partition key of a keyed table, in ascending clustering order.
 
-    The bucket is computed from the literal key (cast to the stored type, since
-    the hash depends on it), which prunes the read to one folder; the key
-    equality then filters row groups inside it.
+    The bucket is computed from the literal key cast to the stored key types
+    (the hash depends on the type), which prunes the read to one folder; the
+    key equality then skips row groups inside it.
     """
-    df = spark.read.parquet(path)
-    types = key_types or dict(df.dtypes)
-    lits = [F.lit(v).cast(types[k]) for k, v in key_values.items()]
-    cond = F.col(BUCKET_COL) == bucket_of(lits, num_buckets)
-    for (k, _v), lv in zip(key_values.items(), lits):
+    layout = read_layout(spark, path)
+    key = layout["partition_key"]
+    if sorted(key_values) != sorted(key):
+        raise ValueError(f"a lookup needs exactly the partition key {key}, got {sorted(key_values)}")
+    types = dict(zip(key, layout["key_types"]))
+    lits = [F.lit(key_values[k]).cast(types[k]) for k in key]
+    cond = F.col(BUCKET_COL) == bucket_of(lits, layout["num_buckets"])
+    for k, lv in zip(key, lits):
         cond = cond & (F.col(k) == lv)
-    return df.where(cond).drop(BUCKET_COL).orderBy(*clustering)
+    return spark.read.parquet(path).where(cond).drop(BUCKET_COL).orderBy(*layout["clustering"])
 
 
 def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:

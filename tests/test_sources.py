@@ -100,12 +100,13 @@ def test_keyed_table_lookup_reads_one_bucket(spark, scratch):
     table = serving.plays_by_session(serving.play_extract(csv))
     path = f"{scratch}/by_session"
     serving.write_serving_table(table, path, "plays_by_session", num_buckets=8)
-    rows_back = sinks.read_partition(spark, path, {"sessionId": 7}, ["itemInSession"], 8, {"sessionId": "long"})
+    assert sinks.read_layout(spark, path)["num_buckets"] == 8
+    rows_back = sinks.read_partition(spark, path, {"sessionId": 7})
     assert [r.song_title for r in rows_back.collect()] == ["S7-0", "S7-1", "S7-2"]
     plan = rows_back._jdf.queryExecution().executedPlan().toString()
     # The bucket of the literal key folds to a constant, so only one folder is listed and read.
     assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan), plan
-    got = serving.song_at(spark, path, 7, 1, num_buckets=8).collect()
+    got = serving.song_at(spark, path, 7, 1).collect()
     assert [(r.song_title, r.artist) for r in got] == [("S7-1", "Band")]
 
 
