@@ -37,9 +37,13 @@ def test_hourly_plays_over_two_deliveries_and_rerun(spark, small_dir, scratch):
     early, late = _split(inputs.log_events(spark, small_dir))
     _deliver(early, f"{scratch}/in/d1")
     aggregates.run_hourly_plays(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=2)
+    first = aggregates.compact_hourly_plays(spark, f"{scratch}/out")
+    assert first is not None
     _deliver(late, f"{scratch}/in/d2")
     aggregates.run_hourly_plays(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=2)
     assert_same(aggregates.hourly_plays(spark, f"{scratch}/out"), small_dir, HOURLY_SQL)
+    assert aggregates.compact_hourly_plays(spark, f"{scratch}/out") > first
+    assert_same(aggregates.hourly_plays(spark, f"{scratch}/out"), small_dir, HOURLY_SQL)
     aggregates.run_hourly_plays(spark, f"{scratch}/in", f"{scratch}/out")
     assert_same(aggregates.hourly_plays(spark, f"{scratch}/out"), small_dir, HOURLY_SQL)
 
@@ -52,6 +56,7 @@ def test_users_resume_after_stop(spark, small_dir, scratch):
     while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < 1) and time.time() < deadline:
         time.sleep(0.2)
     query.stop()
+    aggregates.compact_users_latest_level(spark, f"{scratch}/out")
     aggregates.run_users_latest_level(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=3)
     assert_same(aggregates.users_latest_level(spark, f"{scratch}/out"), small_dir, USERS_SQL)
 
