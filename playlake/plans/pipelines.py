@@ -42,11 +42,22 @@ def _violations(report: DataFrame) -> list:
     return [r.asDict() for r in report.where(F.col("violations") > 0).collect()]
 
 
-def run_upsert(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str) -> DataFrame:
+def _publish(spark: SparkSession, database: str | None, out: str, names, partitioned=()) -> None:
+    """Point ``database.<name>`` at each table just written (see :func:`playlake.plans.tables.publish`)."""
+    if database is None:
+        return
+    from playlake.plans.tables import publish
+
+    for name in names:
+        publish(spark, database, name, f"{out}/{name}", partitioned=name in partitioned)
+
+
+def run_upsert(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str,
+               database: str | None = None) -> DataFrame:
     """Load the star with keyed upserts: catalog tables first, then users, time and every play.
 
     Fails with :class:`ConstraintViolation` when a stored table breaks its key or
-    not-null constraints.
+    not-null constraints; otherwise, with ``database``, publishes the tables there.
     """
     write_parquet(star.songs_upsert(catalog), f"{out}/songs")
     write_parquet(star.artists_upsert(catalog), f"{out}/artists")
@@ -58,6 +69,7 @@ def run_upsert(spark: SparkSession, catalog: DataFrame, events: DataFrame, out:
     bad = _violations(check_constraints(stored, STAR_PRIMARY_KEYS, UPSERT_NOT_NULL))
     if bad:
         raise ConstraintViolation(f"upsert load at {out} breaks constraints: {bad}")
+    _publish(spark, database, out, stored)
     return table_counts(stored)
 
 
@@ -77,10 +89,12 @@ def _typed_events(staged: DataFrame) -> DataFrame:
     return staged.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in staged.columns])
 
 
-def run_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str) -> DataFrame:
+def run_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str,
+                  database: str | None = None) -> DataFrame:
     """Stage, then build the star with distinct-row inserts; the facts come before time.
 
     Key and not-null violations are reported in the log, never fail the load.
+    With ``database``, the seven tables are published there.
     """
     staging_songs, staging_events = stage(spark, catalog, events, out)
     ev = _typed_events(staging_events)
@@ -95,17 +109,23 @@ def run_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, ou
     bad = _violations(check_constraints(star_tables, STAR_PRIMARY_KEYS, STAR_NOT_NULL))
     if bad:
         log.warning("warehouse load at %s: constraint violations %s", out, bad)
+    _publish(spark, database, out, stored)
     return table_counts(stored)
 
 
-def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str) -> DataFrame:
-    """Write the five lake datasets; songs by (year, artist_id), time and songplays by (year, month)."""
+def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str,
+             database: str | None = None) -> DataFrame:
+    """Write the five lake datasets; songs by (year, artist_id), time and songplays by (year, month).
+
+    With ``database``, the datasets are published there as partitioned tables.
+    """
     write_partitioned(star.songs_lake(catalog), f"{out}/songs", ["year", "artist_id"], method="range")
     write_parquet(star.artists_lake(catalog), f"{out}/artists")
     write_parquet(star.users_lake(events), f"{out}/users")
     write_partitioned(star.time_lake(events), f"{out}/time", ["year", "month"])
     write_partitioned(star.songplays_lake(events, catalog), f"{out}/songplays", ["year", "month"])
     stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("songs", "artists", "users", "time", "songplays")}
+    _publish(spark, database, out, stored, partitioned=("songs", "time", "songplays"))
     return table_counts(stored)
 
 

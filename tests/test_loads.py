@@ -27,3 +27,29 @@ def test_rerun_gives_identical_counts(spark, small_dir):
     first = sorted(jobs.upsert_star_load(spark, small_dir).collect())
     second = sorted(jobs.upsert_star_load(spark, small_dir).collect())
     assert first == second
+
+
+def test_upsert_load_refuses_a_null_user(spark, scratch):
+    from playlake.plans import pipelines
+    from tests import rows
+
+    ev = rows.events(spark, [rows.play(userId=None), rows.play(userId="2")])
+    cat = rows.catalog(spark, [{}])
+    try:
+        pipelines.run_upsert(spark, cat, ev, f"{scratch}/star")
+    except pipelines.ConstraintViolation as err:
+        assert "user_id" in str(err)
+    else:
+        raise AssertionError("a NULL user id must fail the upsert load")
+
+
+def test_loads_publish_catalog_tables(spark, scratch, small_dir):
+    from playlake.plans import pipelines
+    from playlake.sources import inputs
+
+    counts = pipelines.run_lake(spark, inputs.catalog_songs(spark, small_dir), inputs.log_events(spark, small_dir),
+                                f"{scratch}/lake", database="lake_test")
+    want = {r.table_name: r.row_count for r in counts.collect()}
+    for name, n in want.items():
+        assert spark.table(f"lake_test.{name}").count() == n
+    assert spark.table("lake_test.songplays").where("year = 2024 AND month = 11").count() > 0
