@@ -88,9 +88,14 @@ def join_plays_catalog(plays: DataFrame, catalog: DataFrame, catalog_cols=("song
     return salted_join(plays, cat, play_keys, cat_keys, "inner", list(salt_by), hot).drop("_c_title", "_c_artist")
 
 
-def join_plays_catalog_time(pairs: DataFrame, time: DataFrame) -> DataFrame:
+def join_plays_catalog_time(pairs: DataFrame, time: DataFrame, sample_fraction: float = SKEW_SAMPLE_FRACTION,
+                            salt_by=("source_file", "line_no")) -> DataFrame:
     """Attach year and month of the local-time dimension row of each pair's start_time.
 
-    ``time`` must hold one row per start_time, so this join never multiplies rows.
+    ``time`` must hold one row per start_time, so this join never multiplies
+    rows; a second holding a large share of the pairs is split like a hot song.
     """
-    return pairs.join(time.select("start_time", "year", "month"), "start_time", "inner")
+    dim = time.select(F.col("start_time").alias("_t_start"), "year", "month")
+    hot = hot_keys(pairs, [F.col("start_time")], sample_fraction)
+    joined = salted_join(pairs, dim, [F.col("start_time")], [F.col("_t_start")], "inner", list(salt_by), hot)
+    return joined.drop("_t_start")
