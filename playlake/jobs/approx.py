@@ -1,10 +1,10 @@
-"""Jobs for approximate listening statistics and the level history."""
+"""Jobs for approximate listening statistics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.plans import approx, reports
+from playlake.plans import approx
 from playlake.sources import inputs
 
 
@@ -21,20 +21,3 @@ def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song and artist pairs with at least 0.075% of all plays (every pair above 0.1% is included)."""
     return approx.frequent_songs(inputs.log_events(spark, data_dir))
-
-
-USER_LEVEL_HISTORY_SQL = """
-WITH r AS (SELECT userId, level, ts, source_file, line_no,
-                  lag(level) OVER (PARTITION BY userId ORDER BY ts, source_file, line_no) AS prev,
-                  row_number() OVER (PARTITION BY userId ORDER BY ts, source_file, line_no) AS rn
-           FROM log_events WHERE userId <> '' AND ts IS NOT NULL),
-s AS (SELECT * FROM r WHERE rn = 1 OR level IS DISTINCT FROM prev)
-SELECT userId AS user_id, level, make_timestamp(ts * 1000) AS valid_from,
-       make_timestamp(lead(ts) OVER (PARTITION BY userId ORDER BY ts, source_file, line_no) * 1000) AS valid_to,
-       lead(ts) OVER (PARTITION BY userId ORDER BY ts, source_file, line_no) IS NULL AS is_current
-FROM s"""
-
-
-def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity intervals of each user's subscription level."""
-    return reports.user_level_history(inputs.log_events(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.jobs import approx as approx_jobs
+from playlake.jobs import reports as report_jobs
 from playlake.jobs import incremental as jobs
 from playlake.jobs.sql_common import PARSED_LINES
 from playlake.plans import incremental
@@ -17,7 +17,7 @@ CASES = [
     ("users_merge_new_logs", jobs.users_merge_new_logs, jobs.USERS_MERGE_NEW_LOGS_SQL),
     ("time_merge_new_logs", jobs.time_merge_new_logs, jobs.TIME_MERGE_NEW_LOGS_SQL),
     ("songplays_append_new_logs", jobs.songplays_append_new_logs, jobs.SONGPLAYS_APPEND_NEW_LOGS_SQL),
-    ("user_level_history", approx_jobs.user_level_history, approx_jobs.USER_LEVEL_HISTORY_SQL),
+    ("user_level_history", report_jobs.user_level_history, report_jobs.USER_LEVEL_HISTORY_SQL),
 ]
 
 
