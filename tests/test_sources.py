@@ -154,3 +154,15 @@ def test_loads_from_raw_file_trees_equal_loads_from_tables(spark, scratch, small
     got = {(r.source_file.split("/csv/")[1], r.line_no): r.song for r in lines.collect()}
     want = {(r.source_file, r.line_no): r.song for r in csv.collect()}
     assert got == want
+
+
+def test_command_line_serving_load(spark, scratch, capsys):
+    from playlake.__main__ import main
+
+    header = ",".join(CSV_FIELDS)
+    line = ",".join(['"Band"', "Logged In", "Ann", "F", "0", "Lee", "200.5", "free", '"Town, ST"', "PUT",
+                     "NextSong", "1.54111E+12", "1", "Song", "200", "1.54111E+12", "1"])
+    _write(f"{scratch}/csv/2018-11-01-events.csv", header + "\n" + line + "\n")
+    assert main(["serving", "--csv", f"{scratch}/csv", "--out", f"{scratch}/out", "--buckets", "4"]) == 0
+    out = dict(x.split("\t") for x in capsys.readouterr().out.strip().splitlines())
+    assert out == {"extract": "1", "listeners_by_song": "1", "plays_by_session": "1", "plays_by_user_session": "1"}
