@@ -64,3 +64,19 @@ def test_projection_casts_and_helpers(spark):
                                   "k string, v string, seq int")
     merged = insert_ignore(target, batch, ["k"], ["seq"]).collect()
     assert sorted((r.k, r.v) for r in merged) == [("k1", "stored"), ("k2", "first")]
+
+
+def test_stage_json_paths_top_level_and_nested(spark):
+    # Made-up JSON lines: valid, nested, number-as-text, cut off, empty.
+    lines = spark.createDataFrame([
+        ("f", 1, '{"a": "x", "b": {"c": 5}, "n": 12}'),
+        ("f", 2, '{"n": 1.5E3, "a": null}'),
+        ("f", 3, '{"a": "cut'),
+        ("f", 4, ""),
+    ], "source_file string, line_no int, value string")
+    paths = [("a", "$.a"), ("b_c", "$.b.c"), ("n", "$.n")]
+    staged = json_files.stage_json_paths(lines, paths, {"n": T.DoubleType()}).orderBy("line_no").collect()
+    assert [r.is_valid for r in staged] == [True, True, False, False]
+    assert (staged[0].a, staged[0].b_c, staged[0].n) == ("x", "5", 12.0)
+    assert (staged[1].a, staged[1].b_c, staged[1].n) == (None, None, 1500.0)
+    assert staged[2].a is None and staged[3].n is None
