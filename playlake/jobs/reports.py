@@ -356,3 +356,18 @@ FROM s"""
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each user's subscription level."""
     return reports.user_level_history(inputs.log_events(spark, data_dir))
+
+
+LISTENING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT userId, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM log_events
+           WHERE page = 'NextSong' AND userId <> '' AND ts IS NOT NULL),
+r AS (SELECT userId, day, day - CAST(row_number() OVER (PARTITION BY userId ORDER BY day) AS INTEGER) AS run FROM d),
+g AS (SELECT userId, run, count(*) AS len, max(day) AS last_day FROM r GROUP BY userId, run),
+b AS (SELECT userId, len, last_day, row_number() OVER (PARTITION BY userId ORDER BY len DESC, last_day DESC) AS rn,
+             sum(len) OVER (PARTITION BY userId) AS active_days FROM g)
+SELECT userId AS user_id, active_days, len AS longest_streak_days, last_day AS longest_streak_end FROM b WHERE rn = 1"""
+
+
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the longest run of consecutive days with a play."""
+    return reports.listening_streaks(_ev(spark, data_dir))

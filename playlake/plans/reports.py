@@ -352,3 +352,25 @@ def paid_conversion(events: DataFrame) -> DataFrame:
         ((F.col("_paid") - F.col("_first")) / 86_400_000.0).alias("days_to_paid"),
         F.col("_paid").isNotNull().alias("converted"),
     )
+
+
+def listening_streaks(events: DataFrame) -> DataFrame:
+    """Per user: active days, the longest run of consecutive UTC days with a play, and when it ended.
+
+    Plays are first reduced to one row per (user, day), so the window that
+    finds runs of consecutive days sees at most one row per calendar day per
+    user, however many plays a day holds.  Ties for the longest run go to the
+    latest one.
+    """
+    days = (filter_logged_in_user(filter_has_time(filter_plays(events)))
+            .select("userId", F.to_date(epoch_ms_to_timestamp("ts")).alias("day")).distinct())
+    w = Window.partitionBy("userId").orderBy("day")
+    runs = days.select("userId", "day", F.date_sub("day", F.row_number().over(w)).alias("_run"))
+    per_run = runs.groupBy("userId", "_run").agg(
+        F.count(F.lit(1)).alias("_len"), F.max("day").alias("_end"))
+    return per_run.groupBy("userId").agg(
+        F.sum("_len").cast("long").alias("active_days"),
+        F.max(F.struct("_len", "_end")).alias("_best"),
+    ).select(F.col("userId").alias("user_id"), "active_days",
+             F.col("_best._len").cast("long").alias("longest_streak_days"),
+             F.col("_best._end").alias("longest_streak_end"))

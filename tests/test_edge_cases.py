@@ -206,3 +206,16 @@ def test_inactivity_gap_longer_than_thirty_minutes_starts_a_new_session(spark):
     assert got == [(1, 0, 1), (3, 1, 2)]
     ev2 = rows.events(spark, [{"ts": t0}, {"ts": t0 + 30 * 60_000}, {"ts": t0 + 60 * 60_000 + 1}])
     assert sorted(r.events for r in reports.inactivity_sessions(ev2).collect()) == [1, 2]
+
+
+def test_listening_streak_ties_go_to_the_latest_run(spark):
+    import datetime as dt_
+
+    from playlake.plans import reports
+
+    day = 86_400_000
+    t0 = 1541030400000  # 2018-11-01 00:00 UTC
+    ev = rows.events(spark, [rows.play(ts=t0 + d * day + 3_600_000) for d in (0, 1, 2, 4, 5, 6)]
+                     + [rows.play(ts=t0 + 1 * day + 7_200_000)])
+    r = reports.listening_streaks(ev).first()
+    assert (r.active_days, r.longest_streak_days, r.longest_streak_end) == (6, 3, dt_.date(2018, 11, 7))
