@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import archives, distribution, languages, lattice, main_text, mixing, personal_data
+from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data
 from playlake.session import work_dir
 
 
@@ -69,3 +69,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """An order of training over all sources, as many tokens as there are, with the shares of large sources tempered."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

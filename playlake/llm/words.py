@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,7 +45,7 @@ def text_bytes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
     out = np.zeros(len(data) + 8, np.uint8)
-    out[:-8] = LOWER[data] if lower else data
+    out[:-8] = data + (((data - np.uint8(65)) < 26).view(np.uint8) << 5) if lower else data
     return out, offsets - offsets[0]
 
 
@@ -61,9 +60,9 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     """A 64-bit hash of the bytes in each range; ``data`` has eight bytes to spare at its end."""
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     length = end - start
-    out = mix(length.astype(np.uint64) + ODD)
-    left = np.flatnonzero(length > 0)
-    at = start[left]
+    out = mix((eight[np.minimum(start, len(eight) - 1)] & LOW_BYTES[np.minimum(length, 8)]) + length.astype(np.uint64) * ODD)
+    left = np.flatnonzero(length > 8)
+    at = start[left] + 8
     while len(left):
         rest = end[left] - at
         out[left] = mix(out[left] * ODD ^ (eight[at] & LOW_BYTES[np.minimum(rest, 8)]))
@@ -86,14 +85,15 @@ class Words:
     @classmethod
     def of(cls, column: pa.Array, lower: bool = False) -> Words:
         data, offsets = text_bytes(column, lower)
-        size = offsets[-1]
-        gap = SPACE[data[:size]]
-        edge = np.zeros(size + 1, bool)
-        edge[offsets] = True
-        before, after = edge[:size].copy(), edge[1:].copy()
-        before[1:] |= gap[:-1]
-        after[:-1] |= gap[1:]
-        start, end = np.flatnonzero(before & ~gap), np.flatnonzero(after & ~gap) + 1
+        text = data[: offsets[-1]]
+        gap = np.ones(len(text) + 2, bool)
+        gap[1:-1] = (text == 32) | ((text - np.uint8(9)) < 5)
+        border = np.flatnonzero(gap[1:] != gap[:-1])
+        inner = offsets[1:-1]
+        inner = np.unique(inner[~gap[inner] & ~gap[inner + 1]])
+        if len(inner):
+            border = np.sort(np.concatenate((border, inner, inner)), kind="stable")
+        start, end = border[::2], border[1::2]
         first = np.searchsorted(start, offsets)
         return cls(data, offsets, start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), first)
 
