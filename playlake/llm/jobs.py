@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data
+from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data, similar
 from playlake.session import work_dir
 
 
@@ -74,3 +74,8 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased."""
     return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar.similar_groups(_table(spark, data_dir, "documents"))
