@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data, similar
+from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data, repeats, similar
 from playlake.session import work_dir
 
 
@@ -79,3 +79,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages of 50 words or more that occur elsewhere too."""
+    return repeats.repeated_passages(_table(spark, data_dir, "documents"))
