@@ -89,20 +89,43 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
 def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """token, key and n for each shingle in the extended prefix of each set, rare shingles before frequent ones."""
 
+    known = np.append(frequent, KEEP + np.uint64(1))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, size = [], batch.column("n").to_numpy()
-            for data, n in zip(batch.column("shingles").to_pylist(), size, strict=True):
-                own = unpack(data)
-                often = np.isin(own, frequent, kind="sort") if len(frequent) and n else np.zeros(n, bool)
-                reach = n - -(-percent * n // 100) + 1 + (n > 1)
-                tokens.append(np.concatenate((own[~often], own[often]))[:reach])
-            count = [len(x) for x in tokens]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(batch.column("key").to_numpy(), count)), pa.array(np.repeat(size, count))], ["token", "key", "n"])
+        for whole in batches:
+            for batch in blocks([whole], "shingles"):
+                size = batch.column("n").to_numpy()
+                own = unpack(b"".join(batch.column("shingles").to_pylist()))
+                row, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
+                often = known[np.searchsorted(known, own)] == own
+                order = np.argsort(row * 2 + often, kind="stable")
+                reach = size - -(-percent * size // 100) + 1 + (size > 1)
+                chosen = order[np.arange(len(own)) - first[row] < reach[row]]
+                row = row[chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(own[chosen].view(np.int64)), pa.array(batch.column("key").to_numpy()[row]), pa.array(size[row])], ["token", "key", "n"])
 
     return sets.where("n > 0").select("key", "n", "shingles").mapInArrow(sign, "token long, key long, n long")
 
 
+def held_twice(tokens: DataFrame) -> DataFrame:
+    """Rows whose token has another row: dealt by token and read in order, equal tokens are neighbours."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, joined = None, False
+        for batch in batches:
+            now = batch if last is None else pa.concat_batches([last, batch])
+            if now.num_rows:
+                token = now.column("token").to_numpy()
+                same = token[1:] == token[:-1]
+                wanted = np.append(same, False) | np.append(joined, same)
+                yield now.slice(0, now.num_rows - 1).filter(pa.array(wanted[:-1]))
+                last, joined = now.slice(now.num_rows - 1), bool(wanted[-1])
+        if joined:
+            yield last
+
+    return tokens.repartition("token").sortWithinPartitions("token").mapInArrow(keep, tokens.schema)
+
+
 def bit_maps(sets: DataFrame) -> DataFrame:
     """key, n and bits: the parity of the shingles in each of about 2n slots.  Two maps differ in no more slots than the sets in shingles."""
 
@@ -218,7 +241,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     holders = stored(copies.groupBy("same").agg(F.min("key").alias("holder")), "distinct-sets")
 
     tokens = prefixes(sets, frequent_shingles(sets), percent)
-    held = tokens.join(holders.select(F.col("holder").alias("key")), "key", "left_semi")
+    several = stored(held_twice(tokens), "shared-shingles")
+    held = several.join(holders.select(F.col("holder").alias("key")), "key", "left_semi")
     counts = held.groupBy("token").agg(F.count("*").alias("texts"), F.min("key").alias("leader")).where("texts > 1")
     shared = stored(held.join(counts, "token"), "shared-shingles")
 
