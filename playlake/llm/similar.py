@@ -74,7 +74,7 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "shingles", 16 << 20):
             _, distinct = np.unique(batch.column("print").to_numpy(), return_index=True)
             data = batch.column("shingles").take(pa.array(distinct)).to_pylist()
             keys = np.sort(unpack(b"".join(data)))
@@ -92,17 +92,16 @@ def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     known = np.append(frequent, KEEP + np.uint64(1))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in blocks([whole], "shingles"):
-                size = batch.column("n").to_numpy()
-                own = unpack(b"".join(batch.column("shingles").to_pylist()))
-                row, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
-                often = known[np.searchsorted(known, own)] == own
-                order = np.argsort(row * 2 + often, kind="stable")
-                reach = size - -(-percent * size // 100) + 1 + (size > 1)
-                chosen = order[np.arange(len(own)) - first[row] < reach[row]]
-                row = row[chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(own[chosen].view(np.int64)), pa.array(batch.column("key").to_numpy()[row]), pa.array(size[row])], ["token", "key", "n"])
+        for batch in blocks(batches, "shingles"):
+            size = batch.column("n").to_numpy()
+            own = unpack(b"".join(batch.column("shingles").to_pylist()))
+            row, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
+            often = known[np.searchsorted(known, own)] == own
+            order = np.argsort(row * 2 + often, kind="stable")
+            reach = size - -(-percent * size // 100) + 1 + (size > 1)
+            chosen = order[np.arange(len(own)) - first[row] < reach[row]]
+            row = row[chosen]
+            yield pa.RecordBatch.from_arrays([pa.array(own[chosen].view(np.int64)), pa.array(batch.column("key").to_numpy()[row]), pa.array(size[row])], ["token", "key", "n"])
 
     return sets.where("n > 0").select("key", "n", "shingles").mapInArrow(sign, "token long, key long, n long")
 
@@ -130,7 +129,7 @@ def bit_maps(sets: DataFrame) -> DataFrame:
     """key, n and bits: the parity of the shingles in each of about 2n slots.  Two maps differ in no more slots than the sets in shingles."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "shingles"):
             out = []
             for data in batch.column("shingles").to_pylist():
                 own = unpack(data)
@@ -166,7 +165,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link: 100 * shared shingles >= percent * all of both."""
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "bits_a"):
             keep = []
             for x, y, n in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()), strict=True):
                 x, y = sorted((x, y), key=len)
@@ -180,7 +179,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "shingles_a"):
             keep = []
             for x, y in zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist(), strict=True):
                 shared = len(np.intersect1d(unpack(x), unpack(y), assume_unique=True))
