@@ -12,7 +12,7 @@ set.  Exact copies take part once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +125,36 @@ def held_twice(tokens: DataFrame) -> DataFrame:
     return tokens.repartition("token").sortWithinPartitions("token").mapInArrow(keep, tokens.schema)
 
 
+def bit_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """key, n and value: the parity of the shingles in each of about 2n slots.  Two maps differ in no more slots than the sets in shingles."""
+    for batch in blocks(batches, "value"):
+        out = []
+        for data in batch.column("value").to_pylist():
+            own = unpack(data)
+            width = max(64, 1 << int(2 * len(own)).bit_length())
+            out.append(np.packbits(np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width) & 1 == 1, bitorder="little").tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(out, pa.binary())], ["key", "n", "value"])
+
+
+def held_twice(tokens: DataFrame) -> DataFrame:
+    """Rows whose token has another row: dealt by token and read in order, equal tokens are neighbours."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, joined = None, False
+        for batch in batches:
+            now = batch if last is None else pa.concat_batches([last, batch])
+            if now.num_rows:
+                token = now.column("token").to_numpy()
+                same = token[1:] == token[:-1]
+                wanted = np.append(same, False) | np.append(joined, same)
+                yield now.slice(0, now.num_rows - 1).filter(pa.array(wanted[:-1]))
+                last, joined = now.slice(now.num_rows - 1), bool(wanted[-1])
+        if joined:
+            yield last
+
+    return tokens.repartition("token").sortWithinPartitions("token").mapInArrow(keep, tokens.schema)
+
+
 def bit_maps(sets: DataFrame) -> DataFrame:
     """key, n and bits: the parity of the shingles in each of about 2n slots.  Two maps differ in no more slots than the sets in shingles."""
 
@@ -140,34 +170,37 @@ def bit_maps(sets: DataFrame) -> DataFrame:
     return sets.select("key", "n", "shingles").mapInArrow(draw, "key long, n long, bits binary")
 
 
-def _attach(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """Both texts' n and ``value`` beside each pair."""
+def _attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Both texts' n and value beside each pair."""
     for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col(value).alias(f"{value}_{side}")), side)
+        pairs = pairs.join(table.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("value").alias(f"value_{side}")), side)
     return pairs
 
 
-def _named(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose key may be in a pair: a scan against a bit for each of a fixed number of slots."""
+def _named(pairs: DataFrame, sets: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """key, n and value (the shingles, or what ``change`` makes of them) of the sets that may be in a pair.
+
+    The scan tests a bit for each of a fixed number of slots, so that few other sets reach the joins.
+    """
     slot = lambda key: F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
     named = np.zeros(SLOTS, bool)
     named[pairs.select(F.explode(F.array(slot("a"), slot("b"))).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(named[batch.column("slot").to_numpy()]))
+            yield batch.select(["key", "n", "value"]).filter(pa.array(named[batch.column("slot").to_numpy()]))
 
-    rows = table.withColumn("slot", slot("key"))
-    return rows.mapInArrow(keep, rows.schema).drop("slot")
+    rows = sets.select("key", "n", F.col("shingles").alias("value"), slot("key").alias("slot"))
+    return rows.mapInArrow(lambda batches: change(keep(batches)), "key long, n long, value binary")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link: 100 * shared shingles >= percent * all of both."""
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "bits_a"):
+        for batch in blocks(batches, "value_a"):
             keep = []
-            for x, y, n in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()), strict=True):
+            for x, y, n in zip(batch.column("value_a").to_pylist(), batch.column("value_b").to_pylist(), (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()), strict=True):
                 x, y = sorted((x, y), key=len)
                 y = int.from_bytes(y, "little")
                 half = 1 << max(0, y.bit_length())
@@ -179,15 +212,15 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "shingles_a"):
+        for batch in blocks(batches, "value_a"):
             keep = []
-            for x, y in zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist(), strict=True):
+            for x, y in zip(batch.column("value_a").to_pylist(), batch.column("value_b").to_pylist(), strict=True):
                 shared = len(np.intersect1d(unpack(x), unpack(y), assume_unique=True))
                 keep.append(100 * shared >= percent * ((len(x) + len(y)) // WIDTH - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    near = stored(_attach(pairs, bit_maps(_named(pairs, sets)), "bits").mapInArrow(possible, "a long, b long"), "pairs")
-    return stored(_attach(near, _named(near, sets.select("key", "n", "shingles")), "shingles").mapInArrow(similar, "a long, b long"), "similar-pairs")
+    near = stored(_attach(pairs, _named(pairs, sets, bit_maps)).mapInArrow(possible, "a long, b long"), "pairs")
+    return stored(_attach(near, _named(near, sets)).mapInArrow(similar, "a long, b long"), "similar-pairs")
 
 
 def pairs_apart(held: DataFrame) -> DataFrame:
