@@ -136,40 +136,6 @@ def bit_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(out, pa.binary())], ["key", "n", "value"])
 
 
-def held_twice(tokens: DataFrame) -> DataFrame:
-    """Rows whose token has another row: dealt by token and read in order, equal tokens are neighbours."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, joined = None, False
-        for batch in batches:
-            now = batch if last is None else pa.concat_batches([last, batch])
-            if now.num_rows:
-                token = now.column("token").to_numpy()
-                same = token[1:] == token[:-1]
-                wanted = np.append(same, False) | np.append(joined, same)
-                yield now.slice(0, now.num_rows - 1).filter(pa.array(wanted[:-1]))
-                last, joined = now.slice(now.num_rows - 1), bool(wanted[-1])
-        if joined:
-            yield last
-
-    return tokens.repartition("token").sortWithinPartitions("token").mapInArrow(keep, tokens.schema)
-
-
-def bit_maps(sets: DataFrame) -> DataFrame:
-    """key, n and bits: the parity of the shingles in each of about 2n slots.  Two maps differ in no more slots than the sets in shingles."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "shingles"):
-            out = []
-            for data in batch.column("shingles").to_pylist():
-                own = unpack(data)
-                width = max(64, 1 << int(2 * len(own)).bit_length())
-                out.append(np.packbits(np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width) & 1 == 1, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(out, pa.binary())], ["key", "n", "bits"])
-
-    return sets.select("key", "n", "shingles").mapInArrow(draw, "key long, n long, bits binary")
-
-
 def _attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Both texts' n and value beside each pair."""
     for side in ("a", "b"):
