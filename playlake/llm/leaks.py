@@ -263,7 +263,7 @@ def _search(texts: DataFrame, group: pa.Table, kind: str, least_similarity: floa
             likeness = (both[some] @ wanted.T) / np.maximum(norm[some, None], size / 2)
             best: dict[tuple[int, int], tuple] = {}
             half, item = np.nonzero(likeness >= least_similarity)
-            held = np.pad(shared(here), ((1, 2), (0, 0))) if len(half) else None
+            held = np.pad(shared(here), ((1, 2), (0, 0)))
             near = sum((held[some[half] + k, item] for k in range(4)), np.zeros(len(half)))
             for half, item in zip(half[near >= needed[item]], item[near >= needed[item]], strict=True):
                 row, sought = here.row[some[half]], items[item]
