@@ -8,15 +8,16 @@ keys explicitly and exactly:
 1. ``hot_keys`` estimates each key's share from a seeded sample of the large
    side and keeps the keys above ``min_share`` -- by default the share of one
    average shuffle partition, since a smaller key fits in one task anyway.
-   There are at most ``1 / min_share`` such keys, and at most ``max_keys`` are
-   kept.  Keys left out are still joined exactly, just without being split.
+   There are at most ``1 / min_share`` such keys.
+   All others are joined exactly too, just without being split.
 2. ``salted_join`` gives each large-side row of a hot key a salt in
    ``0 .. n-1`` from a hash of columns that identify the row, and copies the
    small-side rows of that key once per salt.  Other keys get salt 0.  Joining
    on (key, salt) sends a hot key's rows to ``n`` tasks and still pairs every
    large-side row with every matching small-side row exactly once.
 
-The table of hot keys is broadcast; its size is bounded by ``max_keys``.
+The table of hot keys is broadcast; at most 1 / ``min_share``
+keys can reach that share.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ def hot_keys(
     keys: Sequence[Column],
     fraction: float = 0.01,
     min_share: float | None = None,
-    max_keys: int = 1000,
     seed: int = 17,
     min_sampled: int = 10,
 ) -> list[tuple[tuple, float]]:
@@ -42,7 +42,7 @@ def hot_keys(
 
     ``min_share`` defaults to ``1 / spark.sql.shuffle.partitions``.  A key must
     also appear at least ``min_sampled`` times in the sample, so sampling noise
-    on small inputs does not mark keys as hot.  One sampled aggregation computes
+    on small inputs does not mark keys as hot.  No more than 1 / ``min_share`` keys can qualify.  One sampled aggregation computes
     the per-key counts and the sample total together (a grouping set with the
     empty group), so the sample is read once.
     """
@@ -54,7 +54,7 @@ def hot_keys(
         sample.rollup(*names).agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_g"))
         .where((F.col("_g") == 0) | (F.col("_g") == (1 << len(names)) - 1))
     )
-    rows = grouped.orderBy(F.col("_g").desc(), F.col("_n").desc()).limit(max_keys + 1).collect()
+    rows = grouped.orderBy(F.col("_g").desc(), F.col("_n").desc()).limit(math.ceil(1 / min_share) + 1).collect()
     if not rows or rows[0]["_g"] == 0:
         return []
     total = rows[0]["_n"]

@@ -68,9 +68,9 @@ def duplicate_events_report(events: DataFrame) -> DataFrame:
 
 
 def file_date(source_file) -> F.Column:
-    """The yyyy-mm-dd date in a daily log file name."""
+    """The yyyy-mm-dd date in a daily log file name, NULL for a name without one."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.to_date(F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1))
+    return F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def late_events_report(events: DataFrame) -> DataFrame:

@@ -50,9 +50,14 @@ def first_record_of_each_file(records: DataFrame) -> DataFrame:
     return records.join(first, (records.source_file == first.source_file) & (records.record_no == first._first), "left_semi")
 
 
-def _is_single_object(value: Column) -> Column:
-    trimmed = F.trim(value)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def is_json_object(value: Column | str) -> Column:
+    """Whether a text is exactly one complete JSON object, with nothing but white space around it; false for NULL.
+
+    The parser alone would accept text after the object, so the value is also counted as an array's only element.
+    """
+    text = F.btrim(value, F.lit(" \t\r\n"))
+    parsed = F.try_parse_json(text).isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.coalesce(text.startswith("{") & text.endswith("}") & parsed, F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_EVENT_SCHEMA, value_col: str = "value") -> DataFrame:
@@ -60,19 +65,16 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_EVENT_SCHEMA,
 
     Adds ``is_valid``: true when the line is one complete JSON object.  Keys match
     exactly and case-sensitively, unknown keys are ignored, missing keys and JSON
-    null give NULL, and a JSON number read into a text field keeps its digits.
+    null give NULL, as does a value of the wrong type, and a JSON number read into a text field keeps its digits.
     Invalid lines (empty, cut off, not an object) get NULL in every field.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(F.col(value_col), with_corrupt, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col(value_col), schema)
     keep = [c for c in lines.columns if c != value_col]
     staged = lines.select(*keep, parsed.alias("_j"), F.col(value_col).alias("_value"))
-    valid = (
-        F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & _is_single_object(F.col("_value"))
-    )
+    valid = is_json_object("_value")
     return staged.select(
         *keep,
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+        valid.alias("is_valid"),
         *[F.when(valid, F.col(f"_j.{f.name}")).alias(f.name) for f in schema.fields],
     )
 
@@ -96,18 +98,17 @@ def stage_json_paths(
     keep = [c for c in lines.columns if c != value_col]
     top = [p[2:] if re.fullmatch(r"\$\.[A-Za-z_][A-Za-z0-9_]*", p) else None for _, p in paths]
     text_fields = sorted({k for k in top if k is not None})
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in text_fields]
-                          + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(F.col(value_col), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in text_fields])
+    parsed = F.from_json(F.col(value_col), schema)
     staged = lines.select(*keep, parsed.alias("_j"), F.col(value_col).alias("_value"))
-    valid = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & _is_single_object(F.col("_value"))
+    valid = is_json_object("_value")
     cols = []
     for (col_name, path), key in zip(paths, top):
         v = F.col(f"_j.{key}") if key is not None else F.get_json_object(F.col("_value"), path)
         if col_name in types:
             v = v.try_cast(types[col_name])
         cols.append(F.when(valid, v).alias(col_name))
-    return staged.select(*keep, F.coalesce(valid, F.lit(False)).alias("is_valid"), *cols)
+    return staged.select(*keep, valid.alias("is_valid"), *cols)
 
 
 # The staging table's JSON paths: one top-level key per column, in column order.

@@ -6,9 +6,7 @@ put a large file into one task, so instead every file is read in splits as
 usual, each row's position inside its split is derived from the row id, and
 the lines of earlier splits of the same file are added as an offset.  The
 offsets come from a table with one row per split (about one per 128 MB of
-input), keyed by a hash of the path.  It is broadcast when the scan's split
-count -- bounded from the file listing before anything runs -- is at most
-``MAX_BROADCAST_SPLITS``; beyond that it is joined by a regular shuffle join.
+input), keyed by a hash of the path; adaptive execution chooses the join by its measured size.
 """
 
 from __future__ import annotations
@@ -18,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.schemas import CATALOG_RECORD_SCHEMA, LOG_EVENT_SCHEMA
-
-# Largest split table broadcast to every task: 32 bytes a row, 64 MB in all.
-MAX_BROADCAST_SPLITS = 2_000_000
+from playlake.sources.json_files import is_json_object
 
 
 def _positioned(df: DataFrame) -> DataFrame:
@@ -35,11 +31,6 @@ def _positioned(df: DataFrame) -> DataFrame:
     )
 
 
-def split_bound(df: DataFrame) -> int:
-    """An upper bound on the number of file splits a scan reads: one per partition plus one per file."""
-    return df.rdd.getNumPartitions() + len(df.inputFiles())
-
-
 def number_rows(positioned: DataFrame, first: int = 1, col: str = "line_no") -> DataFrame:
     """Number the rows of each file ``first``, ``first + 1``, ... in file order.
 
@@ -53,8 +44,6 @@ def number_rows(positioned: DataFrame, first: int = 1, col: str = "line_no") ->
         "_file", "_block", "_pid", "_first_mid",
         F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_offset"),
     )
-    if split_bound(positioned) <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     keep = [c for c in positioned.columns if c not in ("source_file", "_file", "_block", "_pid", "_mid")]
     return positioned.join(offsets, ["_file", "_block", "_pid"]).select(
         "source_file",
@@ -70,7 +59,9 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame
 
 
 def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    return lines.select("source_file", "line_no", F.from_json("value", schema).alias("r"), "value")
+    """Each line's record; a line that is not one JSON object fails the read."""
+    malformed = F.raise_error(F.concat(F.lit("malformed line: "), F.col("value")))
+    return lines.select("source_file", "line_no", F.when(is_json_object("value"), F.from_json("value", schema)).otherwise(malformed).alias("r"))
 
 
 def read_log_json(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +71,7 @@ def read_log_json(spark: SparkSession, root: str) -> DataFrame:
     bad-row policy (use the landing job to quarantine them instead).
     """
     lines = numbered_lines(spark, root, "*.json").where(F.trim("value") != "")
-    parsed = _parsed(lines, LOG_EVENT_SCHEMA).select(
-        "source_file", "line_no",
-        F.when(F.col("r").isNull(), F.raise_error(F.concat(F.lit("malformed log line: "), F.col("value"))))
-        .otherwise(F.col("r")).alias("r"),
-    )
+    parsed = _parsed(lines, LOG_EVENT_SCHEMA)
     return parsed.select("source_file", "line_no", "r.*")
 
 
@@ -92,7 +79,7 @@ def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     """Catalog JSON files below ``root`` as catalog records (the catalog_songs layout).
 
     record_no is the 0-based line of the record in its file, so records keep
-    their order within a file even when blank lines are skipped.
+    their order within a file even when blank lines are skipped.  Malformed lines fail the read.
     """
     lines = numbered_lines(spark, root, "*.json").where(F.trim("value") != "")
     parsed = _parsed(lines, CATALOG_RECORD_SCHEMA)
