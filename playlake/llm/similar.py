@@ -6,7 +6,7 @@ shingle is in the prefix only of texts made mostly of frequent ones.  The combin
 texts, is found by counting what a pair shares: writing out all combinations of a text would take thousands of rows.
 
 A first round links each text with one holder of its shingles, which gathers large groups of near copies.  The second
-round pairs up only texts that are still apart, drops pairs whose shared prefix or whose bit maps rule them out, and compares the rest set by
+round pairs up only texts that are still apart, drops pairs whose sizes, shared prefix or bit maps rule them out, and compares the rest set by
 set.  Exact copies take part once.
 """
 
@@ -160,6 +160,11 @@ def _named(pairs: DataFrame, sets: DataFrame, change: Callable[[Iterator[pa.Reco
     return rows.mapInArrow(lambda batches: change(keep(batches)), "key long, n long, value binary")
 
 
+def sizes_alike(n_a: np.ndarray, n_b: np.ndarray | int, percent: int) -> np.ndarray:
+    """Whether sets of these sizes can link: the smaller holds all that they share.  Bit maps can't tell, as a large set fills a small map."""
+    return 100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)
+
+
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link: 100 * shared shingles >= percent * all of both."""
 
@@ -175,7 +180,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     y = (y >> size) ^ (y & ((1 << size) - 1))
                     half = 1 << y.bit_length()
                 keep.append((int.from_bytes(x, "little") ^ y).bit_count() * (100 + percent) <= (100 - percent) * n)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            alike = sizes_alike(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(alike & np.array(keep, bool)))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "value_a"):
@@ -189,8 +195,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(_attach(near, _named(near, sets)).mapInArrow(similar, "a long, b long"), "similar-pairs")
 
 
-def pairs_apart(held: DataFrame) -> DataFrame:
-    """a, b, n_a, n_b for texts that share a token but no component yet; ``held`` has token, key, n and component.
+def pairs_apart(held: DataFrame, percent: int) -> DataFrame:
+    """a, b, n_a, n_b for texts of like size that share a token but no component yet; ``held`` has token, key, n and component.
 
     Tokens are dealt over the tasks and read in order, a group at a time.
     """
@@ -214,7 +220,7 @@ def pairs_apart(held: DataFrame) -> DataFrame:
             if (component == component[0]).all():
                 continue
             for i in range(1, end - begin):
-                apart = np.flatnonzero(component[:i] != component[i])
+                apart = np.flatnonzero((component[:i] != component[i]) & sizes_alike(n[:i], n[i], percent))
                 out.append(np.stack((key[apart], np.full(len(apart), key[i]), n[apart], np.full(len(apart), n[i]))))
                 size += len(apart)
                 if size > 100_000:
@@ -251,7 +257,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     reach = lambda n: F.floor((100 - percent) * n / 100) + 2
     both = F.col("n_a") + F.col("n_b")
     left = F.greatest(F.col("n_a") - reach(F.col("n_a")), F.col("n_b") - reach(F.col("n_b")))
-    second = pairs_apart(labelled).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common")).where((F.col("common") + left) * (100 + percent) >= percent * both).select("a", "b")
+    second = pairs_apart(labelled, percent).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common")).where((F.col("common") + left) * (100 + percent) >= percent * both).select("a", "b")
     links = first.unionByName(verify(stored(second, "pairs"), sets, percent))
     found = components(links).withColumnRenamed("node", "holder")
     label: Column = F.coalesce("component", "holder")
