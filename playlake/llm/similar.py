@@ -30,6 +30,8 @@ KEEP = np.uint64((1 << 8 * WIDTH) - 1)
 FREQUENT, FREQUENT_SHARE = 30, 1e-4
 #: Slots by which a scan skips texts that no pair names.
 SLOTS = 1 << 20
+#: Columns of the short bit map (64 slots each) that goes with a text while texts are paired up.
+MAP = ["map0", "map1", "map2", "map3"]
 
 
 def pack(hashes: np.ndarray) -> bytes:
@@ -42,8 +44,13 @@ def unpack(data: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
+def parity(shingles: np.ndarray, slots: int) -> np.ndarray:
+    """A bit for each slot: whether an odd number of the shingles falls into it.  Two maps differ in no more slots than the sets in shingles."""
+    return np.packbits(np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) & 1 == 1, bitorder="little")
+
+
 def shingle_sets(texts: DataFrame, size: int) -> DataFrame:
-    """key, n, shingles (packed hashes in order) and two prints of the set; without words n is 0."""
+    """key, n, shingles (packed hashes in order), two prints of the set and its short bit map; without words n is 0."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -51,7 +58,7 @@ def shingle_sets(texts: DataFrame, size: int) -> DataFrame:
             hashes = words.hashes()
             at, run = runs(hashes, words.row, size)
             first = np.searchsorted(at, words.first)
-            sets, prints = [], np.zeros((2, block.num_rows), np.uint64)
+            sets, prints, maps = [], np.zeros((2, block.num_rows), np.uint64), np.zeros((len(MAP), block.num_rows), np.int64)
             for row in range(block.num_rows):
                 own = run[first[row] : first[row + 1]]
                 few = hashes[words.first[row] : words.first[row + 1]]
@@ -59,11 +66,12 @@ def shingle_sets(texts: DataFrame, size: int) -> DataFrame:
                     own = mix((few * (np.arange(1, len(few) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1))).sum(keepdims=True))
                 own = np.unique(own & KEEP)
                 prints[:, row] = mix(own).sum(), mix(own ^ KEEP).sum()
+                maps[:, row] = parity(own, 64 * len(MAP)).view(np.int64)
                 sets.append(pack(own))
-            columns = [pa.array([len(x) // WIDTH for x in sets], pa.int64()), pa.array(sets, pa.binary()), *(pa.array(x.view(np.int64)) for x in prints)]
-            yield pa.RecordBatch.from_arrays([block.column("key"), *columns], ["key", "n", "shingles", "print", "print2"])
+            columns = [pa.array([len(x) // WIDTH for x in sets], pa.int64()), pa.array(sets, pa.binary()), *(pa.array(x.view(np.int64)) for x in (*prints, *maps))]
+            yield pa.RecordBatch.from_arrays([block.column("key"), *columns], ["key", "n", "shingles", "print", "print2", *MAP])
 
-    return texts.mapInArrow(build, "key long, n long, shingles binary, print long, print2 long")
+    return texts.mapInArrow(build, "key long, n long, shingles binary, print long, print2 long, " + ", ".join(f"{m} long" for m in MAP))
 
 
 def frequent_shingles(sets: DataFrame) -> np.ndarray:
@@ -126,13 +134,13 @@ def held_twice(tokens: DataFrame) -> DataFrame:
 
 
 def bit_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """key, n and value: the parity of the shingles in each of about 2n slots.  Two maps differ in no more slots than the sets in shingles."""
+    """key, n and value: a bit map of about 2n slots."""
     for batch in blocks(batches, "value"):
         out = []
         for data in batch.column("value").to_pylist():
             own = unpack(data)
             width = max(64, 1 << int(2 * len(own)).bit_length())
-            out.append(np.packbits(np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width) & 1 == 1, bitorder="little").tobytes())
+            out.append(parity(own, width).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(out, pa.binary())], ["key", "n", "value"])
 
 
@@ -196,15 +204,16 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_apart(held: DataFrame, percent: int) -> DataFrame:
-    """a, b, n_a, n_b for texts of like size that share a token but no component yet; ``held`` has token, key, n and component.
+    """a, b, n_a, n_b for texts of like size that share a token but no component yet; ``held`` has token, key, n, component and the short bit map.
 
-    Tokens are dealt over the tasks and read in order, a group at a time.
+    Pairs that the bit maps rule out never leave the task, so a large family of texts that are not
+    near copies makes few rows.  Tokens are dealt over the tasks and read in order, a group at a time.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: np.ndarray | None = None
         for batch in batches:
-            rows = np.stack([batch.column(k).to_numpy() for k in range(4)])
+            rows = np.stack([batch.column(k).to_numpy() for k in range(batch.num_columns)])
             rows = rows if rest is None else np.concatenate((rest, rows), 1)
             last = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
             yield from groups(rows[:, :last])
@@ -216,11 +225,16 @@ def pairs_apart(held: DataFrame, percent: int) -> DataFrame:
         out, size = [], 0
         border = np.flatnonzero(np.diff(rows[0], prepend=rows[0, :1] - 1)) if rows.shape[1] else []
         for begin, end in zip(border, [*border[1:], rows.shape[1]], strict=True):
-            _, key, n, component = rows[:, begin:end]
+            _, key, n, component, *_ = rows[:, begin:end]
+            maps = rows[4:, begin:end].view(np.uint64)
             if (component == component[0]).all():
                 continue
             for i in range(1, end - begin):
                 apart = np.flatnonzero((component[:i] != component[i]) & sizes_alike(n[:i], n[i], percent))
+                if not len(apart):
+                    continue
+                differ = np.bitwise_count(maps[:, apart] ^ maps[:, i : i + 1]).sum(0, dtype=np.int64)
+                apart = apart[differ * (100 + percent) <= (100 - percent) * (n[apart] + n[i])]
                 out.append(np.stack((key[apart], np.full(len(apart), key[i]), n[apart], np.full(len(apart), n[i]))))
                 size += len(apart)
                 if size > 100_000:
@@ -229,7 +243,7 @@ def pairs_apart(held: DataFrame, percent: int) -> DataFrame:
         if out:
             yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(out, 1))], ["a", "b", "n_a", "n_b"])
 
-    ordered = held.select("token", "key", "n", "component").repartition("token").sortWithinPartitions("token", "key")
+    ordered = held.select("token", "key", "n", "component", *MAP).repartition("token").sortWithinPartitions("token", "key")
     return ordered.mapInArrow(pair, "a long, b long, n_a long, n_b long")
 
 
@@ -253,7 +267,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     star = shared.where("key != leader").groupBy("key", "leader").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("leader"))
     first = verify(star.select(F.col("leader").alias("a"), F.col("key").alias("b")), sets, percent)
     known = components(first)
-    labelled = shared.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    labelled = shared.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")).join(sets.select("key", *MAP), "key")
     reach = lambda n: F.floor((100 - percent) * n / 100) + 2
     both = F.col("n_a") + F.col("n_b")
     left = F.greatest(F.col("n_a") - reach(F.col("n_a")), F.col("n_b") - reach(F.col("n_b")))
