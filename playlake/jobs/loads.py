@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs.serving import EXTRACT_CTE
 from playlake.jobs.sql_common import PLAYS, UPSERT_FACT_CTES, WAREHOUSE_FACT_CTES, local_second
+from playlake.operators.filters import filter_plays
 from playlake.operators.keyed import table_counts
 from playlake.plans import pipelines, serving, star
 from playlake.session import work_dir
@@ -110,6 +111,6 @@ def star_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "artists": star.artists_upsert(catalog),
         "users": star.users_upsert(events),
         "time": star.time_upsert(events),
-        "songplays": star.songplays_upsert_rows(events, catalog),
+        "songplays": filter_plays(events),  # the lookup keeps one fact row per play
         "extract": serving.play_extract(inputs.csv_events(spark, data_dir)),
     })

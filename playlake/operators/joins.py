@@ -61,17 +61,19 @@ def match_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def lookup_first_match(plays: DataFrame, songs: DataFrame, artists: DataFrame,
-                       sample_fraction: float = SKEW_SAMPLE_FRACTION, salt_by=("source_file", "line_no")) -> DataFrame:
+                       sample_fraction: float = SKEW_SAMPLE_FRACTION, salt_by=("source_file", "line_no"),
+                       hot_from: DataFrame | None = None) -> DataFrame:
     """Attach song_id and artist_id of the first matching catalog song to every play.
 
     A play matches when song = title, artist = the stored name of the song's
     artist and round(length) = the song's whole-second duration.  Exactly one
-    output row per input play; both ids NULL without a match.
+    output row per input play; both ids NULL without a match.  Hot songs are
+    looked for in ``hot_from``: the same plays before costly steps, if any.
     """
     keys = match_keys(songs, artists)
     play_keys = [F.col("song"), F.col("artist"), round_seconds("length")]
     lookup_keys = [F.col("_m_title"), F.col("_m_name"), F.col("_m_duration")]
-    hot = hot_keys(plays, play_keys, sample_fraction)
+    hot = hot_keys(plays if hot_from is None else hot_from, play_keys, sample_fraction)
     joined = salted_join(plays, keys, play_keys, lookup_keys, "left", list(salt_by), hot)
     return joined.drop("_m_title", "_m_name", "_m_duration")
 
@@ -89,13 +91,15 @@ def join_plays_catalog(plays: DataFrame, catalog: DataFrame, catalog_cols=("song
 
 
 def join_plays_catalog_time(pairs: DataFrame, time: DataFrame, sample_fraction: float = SKEW_SAMPLE_FRACTION,
-                            salt_by=("source_file", "line_no")) -> DataFrame:
+                            salt_by=("source_file", "line_no"), hot_from: DataFrame | None = None) -> DataFrame:
     """Attach year and month of the local-time dimension row of each pair's start_time.
 
     ``time`` must hold one row per start_time, so this join never multiplies
     rows; a second holding a large share of the pairs is split like a hot song.
+    ``hot_from`` holds the start_time of the plays behind the pairs, so that
+    finding hot seconds does not run the join that made the pairs.
     """
     dim = time.select(F.col("start_time").alias("_t_start"), "year", "month")
-    hot = hot_keys(pairs, [F.col("start_time")], sample_fraction)
+    hot = hot_keys(pairs if hot_from is None else hot_from, [F.col("start_time")], sample_fraction)
     joined = salted_join(pairs, dim, [F.col("start_time")], [F.col("_t_start")], "inner", list(salt_by), hot)
     return joined.drop("_t_start")

@@ -15,6 +15,8 @@ keys explicitly and exactly:
    small-side rows of that key once per salt.  Other keys get salt 0.  Joining
    on (key, salt) sends a hot key's rows to ``n`` tasks and still pairs every
    large-side row with every matching small-side row exactly once.
+   Large-side rows with a NULL in their key match nothing; a left join keeps
+   them, so they are salted too, over all partitions.
 
 The table of hot keys is broadcast; at most 1 / ``min_share``
 keys can reach that share.
@@ -91,7 +93,7 @@ def salted_join(
     for lk, sk in zip(large_keys, small_keys):
         c = lk == sk
         cond_plain = c if cond_plain is None else cond_plain & c
-    if not hot:
+    if not hot and how == "inner":
         return large.join(small, cond_plain, how)
 
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -109,11 +111,12 @@ def salted_join(
             cond = c if cond is None else cond & c
         return df.join(hot_b, cond, "left").drop(*[f"_h{i}" for i in range(len(key_cols))])
 
+    no_key = F.lit(False)
+    for k in large_keys:
+        no_key = no_key | k.isNull()
+    salts = F.when(no_key, F.lit(n)).otherwise(F.coalesce(F.col("_salts"), F.lit(1)))
     big = flag(large, large_keys).select(
-        *large.columns,
-        F.when(F.col("_salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_salts")).cast("int")).alias("_salt_l"),
-    )
+        *large.columns, F.pmod(F.xxhash64(*salt_by), salts).cast("int").alias("_salt_l"))
     lookup = flag(small, small_keys).select(
         *small.columns,
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt_r"),

@@ -193,13 +193,14 @@ def songplays_upsert(events: DataFrame, catalog: DataFrame | None = None, first_
     if songs is None or artists is None:
         songs, artists = songs_upsert(catalog), artists_upsert(catalog)
     start = epoch_ms_to_timestamp("ts")
-    plays = filter_plays(events).select(
+    raw = filter_plays(events)
+    plays = raw.select(
         "source_file", "line_no", start.alias("start_time"), timestamp_to_date(start).alias("start_date"),
         F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), "song", "artist", "length",
     )
     numbered = dense_ids(plays, ["start_time", "source_file", "line_no"], start=first_id, id_col="songplay_id")
-    return lookup_first_match(numbered, songs, artists).select(*SONGPLAYS_COLUMNS)
+    return lookup_first_match(numbered, songs, artists, hot_from=raw).select(*SONGPLAYS_COLUMNS)
 
 
 def songplays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -248,7 +249,8 @@ def plays_catalog_time(events: DataFrame, catalog: DataFrame, zone: str = LAKE_T
     pairs = join_plays_catalog(plays, catalog, ("song_id", "artist_id")).select(
         "source_file", "line_no", "song_id", "artist_id", epoch_ms_to_local("ts", zone).alias("start_time")
     )
-    return join_plays_catalog_time(pairs, time_lake(events, zone)).select(
+    seconds = plays.select(epoch_ms_to_local("ts", zone).alias("start_time"))
+    return join_plays_catalog_time(pairs, time_lake(events, zone), hot_from=seconds).select(
         "source_file", "line_no", "song_id", "artist_id", "start_time", "year", "month"
     )
 
