@@ -156,8 +156,8 @@ FROM d"""
 
 def time_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time dimension from the warehouse facts' dates, one row per day, Sunday = 0."""
-    facts = star.songplays_warehouse(inputs.log_events(spark, data_dir), inputs.catalog_songs(spark, data_dir))
-    return star.time_warehouse(facts)
+    dates = star.warehouse_fact_dates(inputs.log_events(spark, data_dir), inputs.catalog_songs(spark, data_dir))
+    return star.time_warehouse(dates)
 
 
 TIME_LAKE_SQL = f"""

@@ -142,6 +142,18 @@ def time_warehouse(songplays: DataFrame) -> DataFrame:
     return time_from_timestamps(days.select(F.col("start_date").cast("timestamp_ntz").alias("start_time")), "sunday0")
 
 
+def warehouse_fact_dates(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """start_date of every warehouse fact, without building the facts.
+
+    Plays shrink to distinct (date, song, artist) before they meet the catalog,
+    so a popular song is a row a day however often it is played.
+    """
+    plays = filter_plays(events).select(
+        timestamp_to_date(epoch_ms_to_second("ts")).alias("start_date"), "song", "artist").distinct()
+    records = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
+    return plays.join(records, ["song", "artist"], "left_semi").select("start_date")
+
+
 def time_lake(events: DataFrame, zone: str = LAKE_TIME_ZONE) -> DataFrame:
     """One row per distinct local wall-clock second in ``zone``, with a weekday name."""
     local = filter_has_time(filter_plays(events)).select(epoch_ms_to_local("ts", zone).alias("start_time")).distinct()
