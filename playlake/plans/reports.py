@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions import day_of_week, epoch_ms_to_timestamp, state_code
+from playlake.functions import day_of_week, epoch_ms_to_timestamp, round_seconds, state_code, timestamp_to_date
 from playlake.operators.filters import filter_has_time, filter_logged_in_user, filter_plays
+from playlake.operators.joins import match_keys
 from playlake.plans import star
 from playlake.schemas import LOG_POSITION
 
@@ -32,20 +33,35 @@ def _is_play():
     return F.col("page") == F.lit("NextSong")
 
 
+def _matched_counts(events: DataFrame, catalog: DataFrame, *by) -> DataFrame:
+    """Plays per (song, artist, length in seconds) and the ``by`` columns, with the first matching song_id and artist_id.
+
+    Plays are counted before they meet the catalog, so a popular song does not
+    bring all its plays into the join.  ``n`` is the number of plays.
+    """
+    groups = filter_plays(events).groupBy("song", "artist", round_seconds("length").alias("_seconds"), *by).agg(
+        F.count(F.lit(1)).alias("n"))
+    keys = match_keys(star.songs_upsert(catalog), star.artists_upsert(catalog))
+    same = ((F.col("song") == F.col("_m_title")) & (F.col("artist") == F.col("_m_name"))
+            & (F.col("_seconds") == F.col("_m_duration")))
+    return groups.join(keys, same, "left").drop("_seconds", "_m_title", "_m_name", "_m_duration")
+
+
 def match_rate_daily(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per fact date: plays, plays with a matched song, and their ratio."""
-    rows = star.songplays_upsert_rows(events, catalog).where(F.col("start_time").isNotNull())
+    day = timestamp_to_date(epoch_ms_to_timestamp("ts")).alias("start_date")
+    rows = _matched_counts(filter_has_time(events), catalog, day)
     return (
         rows.groupBy("start_date")
-        .agg(F.count(F.lit(1)).alias("plays"), F.count("song_id").alias("matched"))
+        .agg(F.sum("n").alias("plays"), F.sum(F.when(F.col("song_id").isNotNull(), F.col("n")).otherwise(0)).alias("matched"))
         .select("start_date", "plays", "matched", (F.col("matched") / F.col("plays")).cast("double").alias("match_rate"))
     )
 
 
 def unmatched_play_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """(song, artist) pairs of plays without a song match: plays, listeners, and whether the title exists."""
-    unmatched = star.first_match_lookup(events, catalog).where(F.col("song_id").isNull())
-    per_user = unmatched.groupBy("song", "artist", "userId").agg(F.count(F.lit(1)).alias("n"))
+    unmatched = _matched_counts(events, catalog, "userId").where(F.col("song_id").isNull())
+    per_user = unmatched.groupBy("song", "artist", "userId").agg(F.sum("n").alias("n"))
     pairs = per_user.groupBy("song", "artist").agg(
         F.sum("n").cast("long").alias("plays"), F.count(F.lit(1)).alias("listeners")
     )
@@ -89,8 +105,8 @@ def artist_name_variants(catalog: DataFrame) -> DataFrame:
 
 def top_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played songs among resolved plays, ties to the smaller song_id."""
-    rows = star.songplays_upsert_rows(events, catalog).where(F.col("song_id").isNotNull())
-    per_user = rows.groupBy("song_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = _matched_counts(events, catalog, "userId").where(F.col("song_id").isNotNull())
+    per_user = rows.groupBy("song_id", "userId").agg(F.sum("n").alias("n"))
     counts = per_user.groupBy("song_id").agg(F.sum("n").cast("long").alias("plays"), F.count(F.lit(1)).alias("listeners"))
     top = counts.orderBy(F.desc("plays"), "song_id").limit(k)
     songs = star.songs_upsert(catalog).select("song_id", "title", "artist_id")
@@ -104,12 +120,12 @@ def top_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
 
 def top_artists(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played artists among resolved plays, ties to the smaller artist_id."""
-    rows = star.songplays_upsert_rows(events, catalog).where(F.col("artist_id").isNotNull())
-    # One pass over the facts: counts per (artist, user, song), then per artist.
-    triples = rows.groupBy("artist_id", "user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = _matched_counts(events, catalog, "userId").where(F.col("artist_id").isNotNull())
+    # One pass over the plays: counts per (artist, user, song), then per artist.
+    triples = rows.groupBy("artist_id", "userId", "song_id").agg(F.sum("n").alias("n"))
     per_artist = triples.groupBy("artist_id").agg(
         F.sum("n").cast("long").alias("plays"),
-        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct("userId").alias("listeners"),
         F.count_distinct("song_id").alias("songs"),
     )
     top = per_artist.orderBy(F.desc("plays"), "artist_id").limit(k)
@@ -262,9 +278,9 @@ def artist_listener_counts(events: DataFrame) -> DataFrame:
 
 def song_year_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Resolved plays per song release year (0 reported as NULL): plays and distinct songs."""
-    rows = star.songplays_upsert_rows(events, catalog).where(F.col("song_id").isNotNull()).select("song_id")
+    rows = _matched_counts(events, catalog).where(F.col("song_id").isNotNull())
     songs = star.songs_upsert(catalog).select("song_id", "year")
-    per_song = rows.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+    per_song = rows.groupBy("song_id").agg(F.sum("n").alias("n"))
     joined = per_song.join(songs, "song_id")
     return joined.groupBy(F.when(F.col("year") != 0, F.col("year")).alias("year")).agg(
         F.sum("n").cast("long").alias("plays"), F.count(F.lit(1)).alias("songs"))
