@@ -28,6 +28,8 @@ HALF = 20
 GROUP = 256
 #: Dimensions of the latent space.
 RANK = 128
+#: Each item's rarest words that always count, also when copies of the item make them frequent.
+KEPT = 8
 SLOT_BITS = 16
 PAIR = "item_id long, similarity double, common_share double, answer_share double, first_word long, end_word long"
 
@@ -154,10 +156,20 @@ def common_words(item: list[int], passage: list[int]) -> list[bool]:
     return [not state >> k & 1 for k in range(len(item))]
 
 
-def latent_space(encoded: DataFrame, size: int, rank: int, common: float) -> np.ndarray:
+def rarest(n: np.ndarray, item: np.ndarray, term: np.ndarray, count: int) -> np.ndarray:
+    """The terms that are among the ``count`` rarest of an item, where ``n`` has each term's frequency and (item, term) are the items' words."""
+    item, term = np.unique(np.stack((item, term)), axis=1)
+    order = np.lexsort((term, n[term], item))
+    place = np.arange(len(order)) - np.searchsorted(item, item)
+    return np.unique(term[order][place < count])
+
+
+def latent_space(encoded: DataFrame, size: int, rank: int, common: float, item: np.ndarray, term: np.ndarray) -> np.ndarray:
     """One vector for each of ``size`` terms: its TF-IDF weight times its place in the latent space of all passages.
 
-    Words in more than ``common`` of the passages say nothing and get zeros.  The singular vectors come
+    Words in more than ``common`` of the passages say nothing and get zeros, except for the rarest of each item:
+    an item that many texts hold makes its own words frequent.  Those weigh as much as words at the border.
+    (item, term) are the items' words.  The singular vectors come
     from one pass that multiplies the passage matrix and its transpose with random vectors.
     """
 
@@ -174,7 +186,10 @@ def latent_space(encoded: DataFrame, size: int, rank: int, common: float) -> np.
     n = np.zeros(size + 1)
     n[counted["term"].to_numpy()] = counted["n"].to_numpy()
     halves = max(n[-1], 1)
-    weight = np.where(n[:-1] <= max(common * halves, 20), np.log1p(halves / np.maximum(n[:-1], 1)), 0).astype(np.float32)
+    border = max(common * halves, 20)
+    counts = n[:-1] <= border
+    counts[rarest(n, item, term, KEPT)] = True
+    weight = np.where(counts, np.log1p(halves / np.clip(n[:-1], 1, border)), 0).astype(np.float32)
     width = min(rank, size)
     start = (np.random.default_rng(0).standard_normal((size, width)) * weight[:, None]).astype(np.float32)
     telling = weight > 0
@@ -232,7 +247,7 @@ def _search(texts: DataFrame, group: pa.Table, kind: str, least_similarity: floa
     codes = terms.find(words.hashes())[1]
     items = [codes[a:b].tolist() for a, b in zip(words.first, words.first[1:], strict=False)]
     encoded = stored(encode(texts, terms), "encoded-texts")
-    space = latent_space(encoded, len(terms.codes), RANK, common)
+    space = latent_space(encoded, len(terms.codes), RANK, common, words.row, codes)
     telling = space.any(1)
     wanted = np.zeros((len(ids), space.shape[1]), np.float32)
     sum_by(words.row, space, codes, wanted)

@@ -70,6 +70,14 @@ def test_leaks_also_paraphrased(spark):
     assert leaks.find_leaks(table(spark, rows), bench.where("item_id > 8")).count() == 0
 
 
+def test_leaks_of_an_item_in_a_third_of_the_texts(spark):
+    rng = random.Random(13)
+    items = [words(rng, 30) for _ in range(5)]
+    rows = [" ".join(words(rng, rng.randint(20, 60), "mnop") + (items[2] if i % 3 == 0 else []) + words(rng, 40, "mnop")) for i in range(600)]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(table(spark, rows), bench).collect()} == {(i, 2) for i in range(0, 600, 3)}
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     rng = random.Random(11)
     a, b = (lambda n: " ".join(words(rng, n, "abcde"))), (lambda n: " ".join(words(rng, n, "vwxyz")))
