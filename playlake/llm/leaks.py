@@ -1,8 +1,9 @@
 """Benchmark items in training texts, also paraphrased: latent semantic search, then sequence and answer checks.
 
 Texts are cut into passages.  A passage is a TF-IDF vector over the telling words of the benchmark, and a
-randomised singular value decomposition over all passages of the corpus gives the latent space.  Passages close to an
-item there are compared with it word by word: the longest common subsequence must cover
+randomised singular value decomposition over all passages of the corpus gives the latent space.  Long items are cut into
+pieces of a passage's length.  Where a passage is close to an item or a piece of it, the text around is compared with the
+whole item word by word: the longest common subsequence must cover
 most of the item, or half of it if the item's last words, its answer, are there too.
 
 A benchmark is a stated set of questions and is held in every task, in groups of items if it is large.
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.storage import stored
-from playlake.llm.words import Words, blocks
+from playlake.llm.words import BLOCK_BYTES, Words, blocks
 
 #: Words in half a passage; passages overlap by half.
 HALF = 20
-#: Items searched for at once.
+#: Pieces of items searched for at once.
 GROUP = 256
 #: Dimensions of the latent space.
 RANK = 128
@@ -156,6 +157,11 @@ def common_words(item: list[int], passage: list[int]) -> list[bool]:
     return [not state >> k & 1 for k in range(len(item))]
 
 
+def pieces(counts: np.ndarray) -> np.ndarray:
+    """Number of pieces that items of so many words are cut into: one up to three half passages, else as many as passages fit."""
+    return np.where(counts <= 3 * HALF, 1, -(-counts // (2 * HALF)))
+
+
 def rarest(n: np.ndarray, item: np.ndarray, term: np.ndarray, count: int) -> np.ndarray:
     """The terms that are among the ``count`` rarest of an item, where ``n`` has each term's frequency and (item, term) are the items' words."""
     item, term = np.unique(np.stack((item, term)), axis=1)
@@ -232,41 +238,55 @@ def find_leaks(
     kind = texts.schema["key"].dataType.simpleString()
     table = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").toArrow()
     found = []
-    for at in range(0, table.num_rows, GROUP):
-        group = table.slice(at, GROUP).combine_chunks()
+    last = np.cumsum(pieces(_words(table).counts())) if table.num_rows else np.zeros(0, np.int64)
+    at = 0
+    while at < table.num_rows:
+        until = max(at + 1, int(np.searchsorted(last, (last[at - 1] if at else 0) + GROUP, "right")))
+        group, at = table.slice(at, until - at).combine_chunks(), until
         found.append(_search(texts, group, kind, least_similarity, least_common, least_paraphrased, answer_words, common))
     empty = docs.sparkSession.createDataFrame([], f"key {kind}, {PAIR}")
     return reduce(DataFrame.unionByName, found, empty).withColumnRenamed("key", key)
 
 
+def _words(items: pa.Table) -> Words:
+    column = items["text"].combine_chunks()
+    return Words.of(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column, lower=True)
+
+
 def _search(texts: DataFrame, group: pa.Table, kind: str, least_similarity: float, least_common: float, least_paraphrased: float, answer_words: int, common: float) -> DataFrame:
     ids = group["item_id"].to_pylist()
-    column = group["text"].combine_chunks()
-    words = Words.of(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column, lower=True)
+    words = _words(group)
     terms = Terms.of(np.unique(words.hashes()))
     codes = terms.find(words.hashes())[1]
     items = [codes[a:b].tolist() for a, b in zip(words.first, words.first[1:], strict=False)]
+    # each word's piece, and each piece's item
+    parts = pieces(words.counts())
+    whole = np.repeat(np.arange(len(ids)), parts)
+    place = np.arange(len(words)) - words.first[words.row]
+    piece = (np.cumsum(parts) - parts)[words.row] + place * parts[words.row] // words.counts()[words.row]
     encoded = stored(encode(texts, terms), "encoded-texts")
-    space = latent_space(encoded, len(terms.codes), RANK, common, words.row, codes)
+    space = latent_space(encoded, len(terms.codes), RANK, common, piece, codes)
     telling = space.any(1)
-    wanted = np.zeros((len(ids), space.shape[1]), np.float32)
-    sum_by(words.row, space, codes, wanted)
+    wanted = np.zeros((len(whole), space.shape[1]), np.float32)
+    sum_by(piece, space, codes, wanted)
     size = np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)
     wanted /= size[:, None]
-    # items by telling term, and how many of an item's must be near a passage before it is compared word by word
-    pairs = np.unique(codes[telling[codes]].astype(np.int64) * len(ids) + words.row[telling[codes]])
-    holders, begins = pairs % len(ids), np.searchsorted(pairs // len(ids), np.arange(len(telling) + 1))
-    needed = 0.8 * least_paraphrased * np.bincount(holders, minlength=len(ids)) * np.minimum(1, 3 * HALF / words.counts())
+    # pieces by telling term, and how many of a piece's must be near a passage before its item is compared word by word
+    pairs = np.unique(codes[telling[codes]].astype(np.int64) * len(whole) + piece[telling[codes]])
+    holders, begins = pairs % len(whole), np.searchsorted(pairs // len(whole), np.arange(len(telling) + 1))
+    needed = 0.8 * least_paraphrased * np.bincount(holders, minlength=len(whole))
+    # an item of more pieces than a group has is searched for in smaller blocks of texts
+    most = BLOCK_BYTES * GROUP // max(GROUP, len(whole))
 
     def shared(here: Halves) -> np.ndarray:
-        """Telling words that each half passage has in common with each item."""
+        """Telling words that each half passage has in common with each piece."""
         times = np.diff(begins)[here.term]
         at = np.repeat(begins[here.term] - np.concatenate(([0], np.cumsum(times)[:-1])), times) + np.arange(times.sum())
-        pair = np.repeat(here.half, times) * len(ids) + holders[at]
-        return np.bincount(pair, minlength=len(here.row) * len(ids)).reshape(-1, len(ids)).astype(np.int32)
+        pair = np.repeat(here.half, times) * len(whole) + holders[at]
+        return np.bincount(pair, minlength=len(here.row) * len(whole)).reshape(-1, len(whole)).astype(np.int32)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "words"):
+        for block in blocks(batches, "words", most):
             here = Halves.of(block.column("words"), telling)
             both = np.zeros((len(here.row) + 1, space.shape[1]), np.float32)
             sum_by(here.half, space, here.term, both)
@@ -277,11 +297,19 @@ def _search(texts: DataFrame, group: pa.Table, kind: str, least_similarity: floa
             # a passage with few of the telling words is near many items by chance
             likeness = (both[some] @ wanted.T) / np.maximum(norm[some, None], size / 2)
             best: dict[tuple[int, int], tuple] = {}
-            half, item = np.nonzero(likeness >= least_similarity)
+            half, part = np.nonzero(likeness >= least_similarity)
             held = np.pad(shared(here), ((1, 2), (0, 0)))
-            near = sum((held[some[half] + k, item] for k in range(4)), np.zeros(len(half)))
-            for half, item in zip(half[near >= needed[item]], item[near >= needed[item]], strict=True):
-                row, sought = here.row[some[half]], items[item]
+            near = sum((held[some[half] + k, part] for k in range(4)), np.zeros(len(half)))
+            half, part = half[near >= needed[part]], part[near >= needed[part]]
+            # the most similar first: once a text holds all of an item, no other passage of it is better
+            order = np.argsort(likeness[half, part], kind="stable")[::-1]
+            compared = set()
+            for half, part in zip(half[order].tolist(), part[order].tolist(), strict=True):
+                item = int(whole[part])
+                row, sought = int(here.row[some[half]]), items[item]
+                if (half, item) in compared or best.get((row, item), (0, 0))[:2] == (1, 1):
+                    continue
+                compared.add((half, item))
                 begin, end = here.first[row], here.first[row + 1]
                 start = begin + (some[half] - here.begin[row]) * HALF
                 a, b = max(begin, start - len(sought)), min(end, start + 2 * HALF + len(sought))
@@ -289,7 +317,7 @@ def _search(texts: DataFrame, group: pa.Table, kind: str, least_similarity: floa
                 used = common_words(sought, passage[passage >= 0].tolist())
                 share, answer = sum(used) / len(used), sum(used[-answer_words:]) / len(used[-answer_words:])
                 if share >= least_common or min(share, answer) >= least_paraphrased:
-                    pair = (share, answer, float(likeness[half, item]), int(a - begin), int(b - begin))
+                    pair = (share, answer, float(likeness[half, part]), int(a - begin), int(b - begin))
                     best[row, item] = max(best.get((row, item), pair), pair)
             rows = [(ids[item], x[2], x[0], x[1], x[3], x[4]) for (_, item), x in best.items()]
             columns = [pa.array([x[k] for x in rows], t) for k, t in enumerate((pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()))]

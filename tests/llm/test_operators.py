@@ -78,6 +78,15 @@ def test_leaks_of_an_item_in_a_third_of_the_texts(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(table(spark, rows), bench).collect()} == {(i, 2) for i in range(0, 600, 3)}
 
 
+def test_leaks_of_long_items(spark):
+    rng = random.Random(17)
+    items = [words(rng, n) for n in (600, 400, 61, 30)]
+    rows = [" ".join(words(rng, 35 * i, "mnop") + item + words(rng, 90, "mnop")) for i, item in enumerate(items)] + [" ".join(items[0][:200])]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = leaks.find_leaks(table(spark, rows), bench).collect()
+    assert {(r.doc_id, r.item_id, r.common_share) for r in found} == {(i, i, 1.0) for i in range(4)}
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     rng = random.Random(11)
     a, b = (lambda n: " ".join(words(rng, n, "abcde"))), (lambda n: " ".join(words(rng, n, "vwxyz")))
