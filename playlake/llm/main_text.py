@@ -4,7 +4,7 @@ The parser's events are cut into lines at block elements.  Each line has a ratio
 characters to tags; smoothed along the page, high ratios cluster where the article
 is.  The cluster with most text names the content region: the article or main
 element around it, or else the lines from its first to its last.  Lines within menus,
-adverts, forms, comments and the like never count.
+adverts, forms, comments and the like don't count, unless such an element turns out to hold the page's content.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,28 +22,64 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is never content.
-ASIDE = frozenset("head title script style noscript template nav footer aside form button select option textarea iframe object svg canvas dialog menu".split())
-#: Words of class, id and role attributes that mark an element as not content.
+NEVER = frozenset("head title script style noscript template button select option textarea iframe object svg canvas".split())
+#: Elements that are not content unless they enclose it.
+ASIDE = frozenset("nav footer aside form dialog menu".split())
+#: Names in class, id and role attributes that mark an element as not content unless it encloses it.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu menubar breadcrumb breadcrumbs header masthead footer sidebar complementary "
     "cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login search share sharing social related recommended comment comments discussion disqus reply replies "
     "respond pagination pager toolbar widget skip contentinfo form hidden".split()
 )
+#: Words that a name may have besides: "site-footer" and "comment-list" are marks, "has-sidebar" and "related-work" are none.
+PLACE_WORDS = frozenset(
+    "site left right top bottom main primary secondary list item area section box block container wrapper wrap inner outer bar links buttons posts articles slot unit".split()
+)
+#: Names of readers' answers, which can be longer than the text they answer.
+ANSWER_WORDS = frozenset("comment comments discussion disqus reply replies respond".split())
 WORD = re.compile(r"[a-z]+")
 
 
+def marks(value: str) -> set[str]:
+    """The words by which whole names in an attribute mark an element as not content."""
+    names = [set(WORD.findall(name)) for name in value.lower().split()]
+    return set().union(*(name & ASIDE_WORDS for name in names if name <= ASIDE_WORDS | PLACE_WORDS))
+
+
+@dataclass
+class Aside:
+    """An element that looks like no content: whether it holds a main element, and whether it holds readers' answers."""
+
+    holds_main: bool = False
+    answers: bool = False
+
+
+@dataclass
+class Line:
+    """Text of a line, number of tags before it, and the numbers of the elements around it, outermost first: articles and mains, blocks, asides."""
+
+    text: str
+    tags: int
+    regions: tuple[int, ...]
+    blocks: tuple[int, ...]
+    asides: tuple[int, ...]
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, enclosing article and enclosing block."""
+    """Collects the lines of a page and the elements that look like no content."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.lines: list[Line] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.named: Counter[str] = Counter()
         self.skipped = 0
-        self.regions: list[int] = []
-        self.blocks: list[int] = [0]
+        self.regions: tuple[int, ...] = ()
+        self.blocks: tuple[int, ...] = ()
+        self.inside: tuple[int, ...] = ()
+        self.asides: dict[int, Aside] = {}
         self.number = 0
         self.parts: list[str] = []
         self.tags = 0
@@ -50,21 +87,27 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.regions[-1] if self.regions else 0, self.blocks[-1]))
+            self.lines.append(Line(text, self.tags, self.regions, self.blocks, self.inside))
             self.tags = 0
         self.parts.clear()
 
-    def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def is_never(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        shown = tag in ("html", "body", "article", "main") and not self.regions
+        return tag in NEVER or not shown and any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    def as_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> Aside | None:
+        """What the element is if it looks like no content."""
         if tag in ASIDE or tag == "header" and not self.regions:
-            return True
+            return Aside()
+        named = {"class", "id", "role"}
         if tag in ("html", "body", "article", "main") and not self.regions:
-            attrs = [x for x in attrs if x[0] == "role"]
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and not ASIDE_WORDS.isdisjoint(WORD.findall(value.lower())):
-                return True
-        return False
+            named = {"role"}
+        elif tag in HEADINGS or tag == "p":
+            named = {"class", "role"}
+        found = set().union(*(marks(value) for name, value in attrs if name in named and value))
+        if self.regions or tag in HEADINGS:
+            found.discard("header")
+        return Aside(answers=not found.isdisjoint(ANSWER_WORDS)) if found else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -72,27 +115,39 @@ class PageLines(HTMLParser):
         self.tags += not self.skipped
         if tag in VOID:
             return
-        aside = self.is_aside(tag, attrs) if not self.skipped else False
-        self.open.append((tag, aside))
+        never = not self.skipped and self.is_never(tag, attrs)
+        aside = None if self.skipped or never else self.as_aside(tag, attrs)
+        if aside and tag in INLINE:
+            self.end_line()
+        self.open.append((tag, never, aside is not None))
         self.named[tag] += 1
-        self.skipped += aside
+        self.skipped += never
         self.number += 1
+        if aside:
+            self.asides[self.number] = aside
+            self.inside += (self.number,)
+        if tag == "main" and not self.skipped:
+            for number in self.inside:
+                self.asides[number].holds_main = True
         if tag in ("article", "main"):
-            self.regions.append(self.number)
-        if tag not in INLINE and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-            self.blocks.append(self.number)
+            self.regions += (self.number,)
+        if tag not in INLINE and tag != "p" and tag not in HEADINGS:
+            self.blocks += (self.number,)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         while self.named[tag]:
-            last, aside = self.open.pop()
+            last, never, aside = self.open.pop()
             self.named[last] -= 1
-            self.skipped -= aside
+            self.skipped -= never
+            if aside:
+                self.end_line()
+                self.inside = self.inside[:-1]
             if last in ("article", "main"):
-                self.regions.pop()
-            if last not in INLINE and last not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-                self.blocks.pop()
+                self.regions = self.regions[:-1]
+            if last not in INLINE and last != "p" and last not in HEADINGS:
+                self.blocks = self.blocks[:-1]
             if last == tag:
                 break
 
@@ -100,6 +155,30 @@ class PageLines(HTMLParser):
         if not self.skipped:
             self.parts.append(data)
 
+    def content_lines(self) -> list[Line]:
+        """The lines outside of menus, adverts and the like.
+
+        An element that encloses the main element is none of these, nor is one with the page's only articles or, on
+        a page without any, with most of its text.
+        """
+        closed = {number for number, aside in self.asides.items() if not aside.holds_main}
+        while True:
+            kept = [x for x in self.lines if closed.isdisjoint(x.asides)]
+            if len(kept) == len(self.lines) or any(x.regions for x in kept):
+                return kept
+            articles = any(x.regions for x in self.lines)
+            held: Counter[int] = Counter()
+            for line in self.lines:
+                outer = next((n for n in line.asides if n in closed), None)
+                # an element within an article doesn't enclose it
+                if outer and (not articles or line.regions and outer < line.regions[0]):
+                    held[outer] += len(line.text)
+            total = sum(len(x.text) for x in self.lines)
+            large = [n for n, chars in held.most_common() if articles or 2 * chars > total and not self.asides[n].answers]
+            if not large:
+                return kept
+            closed.remove(large[0])
+
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian mean of each value and its neighbours; at the ends, of those there are."""
@@ -118,24 +197,24 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.content_lines()
     if not lines:
         return ""
-    size = np.array([len(x[0]) for x in lines])
-    ratio = smooth(size / np.maximum([x[1] for x in lines], 1), sigma)
+    size = np.array([len(x.text) for x in lines])
+    ratio = smooth(size / np.maximum([x.tags for x in lines], 1), sigma)
     dense = ratio >= share * ratio.mean()
-    region, block = (np.array([x[k] for x in lines]) for k in (2, 3))
+    region, block = (np.array([x[-1] if x else 0 for x in column]) for column in zip(*((x.regions, x.blocks) for x in lines), strict=True))
     held = Counter()
     for name, chars in zip(region[dense].tolist(), size[dense].tolist(), strict=True):
         held[name] += chars
     best = max(held, key=lambda name: held[name] * (2 if name else 1))
     if best:
-        return " ".join(lines[i][0] for i in np.flatnonzero(region == best))
+        return " ".join(lines[i].text for i in np.flatnonzero(region == best))
     cluster = np.cumsum(np.concatenate(([0], dense[1:] != dense[:-1])))
     most = np.bincount(cluster, size * dense).argmax()
     inside = np.flatnonzero(cluster == most)
     wanted = np.isin(block, block[inside])
-    return " ".join(lines[i][0] for i in np.flatnonzero(wanted | (cluster == most)))
+    return " ".join(lines[i].text for i in np.flatnonzero(wanted | (cluster == most)))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

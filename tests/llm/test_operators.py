@@ -145,6 +145,17 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
 
 
+def test_main_text_inside_elements_named_like_asides():
+    main = main_text.main_text
+    long = " ".join(["many words of one long paragraph"] * 10)
+    assert main('<div class="layout has-sidebar"><article><p>text</article></div>') == "text"
+    assert main('<form class="form"><nav>menu</nav><main><p>text</main></form>') == "text"
+    assert main('<div class="sidebar"><article><p>text<div class="comments"><article>no</article></div></article></div>') == "text"
+    assert main('<article><div class="entry-header"><h1>title</h1></div><p>one<h2 id="related-work">two</h2><p id="notice">three</article>') == "title one two three"
+    assert main(f'<div>x</div><div id="widget"><p>{long}<p>{long}</div>').endswith(f"{long} {long}")
+    assert main(f'<article>short</article><div class="comment-list"><article>{long}</article></div>') == "short"
+
+
 def test_mix_stays_within_budget(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 50 == 0 else "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
