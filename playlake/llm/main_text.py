@@ -9,6 +9,7 @@ adverts, forms, comments and the like don't count, unless such an element turns
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -191,7 +192,9 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     """The main text of one page; empty for a null page or one without content.
 
-    A line belongs to a cluster if its smoothed ratio is at least ``share`` of the page's mean.
+    A line is dense if its smoothed ratio is at least ``share`` of the page's mean.  The text goes from the first to the last of
+    the outermost articles or mains with dense lines; on a page that has its text elsewhere, from the first to the
+    last dense line of the block around the largest cluster.
     """
     parser = PageLines()
     parser.feed(html or "")
@@ -203,18 +206,18 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     size = np.array([len(x.text) for x in lines])
     ratio = smooth(size / np.maximum([x.tags for x in lines], 1), sigma)
     dense = ratio >= share * ratio.mean()
-    region, block = (np.array([x[-1] if x else 0 for x in column]) for column in zip(*((x.regions, x.blocks) for x in lines), strict=True))
-    held = Counter()
-    for name, chars in zip(region[dense].tolist(), size[dense].tolist(), strict=True):
-        held[name] += chars
-    best = max(held, key=lambda name: held[name] * (2 if name else 1))
-    if best:
-        return " ".join(lines[i].text for i in np.flatnonzero(region == best))
-    cluster = np.cumsum(np.concatenate(([0], dense[1:] != dense[:-1])))
-    most = np.bincount(cluster, size * dense).argmax()
-    inside = np.flatnonzero(cluster == most)
-    wanted = np.isin(block, block[inside])
-    return " ".join(lines[i].text for i in np.flatnonzero(wanted | (cluster == most)))
+    region = np.array([x.regions[0] if x.regions else 0 for x in lines])
+    if 2 * size[dense & (region > 0)].sum() >= size[dense & (region == 0)].sum():
+        wanted = np.isin(region, region[dense & (region > 0)])
+    else:
+        cluster = np.cumsum(np.concatenate(([0], dense[1:] != dense[:-1])))
+        inside = np.flatnonzero(cluster == np.bincount(cluster, size * dense).argmax())
+        around = os.path.commonprefix([lines[i].blocks for i in inside])
+        wanted = np.array([x.blocks[: len(around)] == around for x in lines]) & dense
+        own = {lines[i].blocks for i in inside}
+        wanted |= np.array([x.blocks in own for x in lines])
+    found = np.flatnonzero(wanted)
+    return " ".join(x.text for x in lines[found[0] : found[-1] + 1])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

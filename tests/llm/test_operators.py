@@ -156,6 +156,15 @@ def test_main_text_inside_elements_named_like_asides():
     assert main(f'<article>short</article><div class="comment-list"><article>{long}</article></div>') == "short"
 
 
+def test_main_text_is_whole():
+    main = main_text.main_text
+    long = " ".join(["many words of one long paragraph"] * 10)
+    assert main(f"<main><h1>title</h1><p>lead<article><p>{long}</article></main>") == f"title lead {long}"
+    assert main(f"<article><p>{long}</article><article><p>{long} end</article>") == f"{long} {long} end"
+    items = "".join(f"<li>{x}</li>" for x in "abcde")
+    assert main(f'<div><p>{long}</p><ul>{items}</ul><p>{long}</p></div><div class="site-footer">no</div>') == f"{long} a b c d e {long}"
+
+
 def test_mix_stays_within_budget(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 50 == 0 else "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
