@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import json
 import re
@@ -160,19 +161,30 @@ def members(source: Ranges) -> dict[str, tuple[int, int]]:
 
 
 def parse_record(raw: bytes) -> dict:
-    """The fields of RECORD from one compressed WARC record."""
+    """The fields of RECORD from one compressed WARC record.
+
+    Size and digest of a response are those of the payload as read; a payload that its headers don't describe is an error.
+    A revisit has no payload, so its headers tell them.
+    """
     head, _, rest = gzip.decompress(raw).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
     block = rest[: int(fields["Content-Length"])]
+    size, digest = int(fields["Payload-Length"]), base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    payload = None
+    if fields["WARC-Type"] == "response":
+        payload = block.partition(b"\r\n\r\n")[2]
+        told, size, digest = (size, digest), len(payload), hashlib.sha1(payload).hexdigest()
+        if told != (size, digest):
+            raise ValueError(f"damaged record {fields['WARC-Record-ID']}: payload of {size} bytes with SHA-1 {digest}, but its headers say {told[0]} and {told[1]}")
     return {
         "page_id": number("WARC-Record-ID"),
         "url": fields.get("WARC-Target-URI"),
-        "payload_bytes": int(fields["Payload-Length"]),
-        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
-        "payload": block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None,
+        "payload": payload,
     }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import random
 import zipfile
@@ -139,6 +140,16 @@ def test_archives_round_trip_and_zip64(spark, scratch):
     assert gzip.decompress(out.getvalue()[at : at + length]) == b"data"
 
 
+def test_damaged_payloads_are_errors():
+    # records made up for the test: one is whole, one is cut, one has a wrong letter
+    digest = hashlib.sha1(b"short").hexdigest()
+    record = lambda payload: gzip.compress(archives.warc_record(1, "u", 5, digest, None, payload, "1970-01-01T00:00:00Z"))
+    assert archives.parse_record(record(b"short"))["payload_digest"] == digest
+    for payload in (b"shor", b"shirt"):
+        with pytest.raises(ValueError, match="damaged record"):
+            archives.parse_record(record(payload))
+
+
 def test_main_text():
     page = '<nav>menu</nav><div class="ad">buy</div><article><h1>A &amp; B</h1><p>one <b>two</b><br>three<div class="comments">no</div></article><footer>f</footer>'
     assert main_text.main_text(page) == "A & B one two three"
