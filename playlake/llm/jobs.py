@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data, repeats, similar
+from playlake.llm import archives, distribution, languages, lattice, leaks, main_text, mixing, personal_data, repeats, similar, url_rules
 from playlake.session import work_dir
 
 
@@ -84,3 +84,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with passages of 50 words or more that occur elsewhere too."""
     return repeats.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+#: Addresses kept out of the corpus, and exceptions to them.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by the rules for its address and its aliases."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -86,8 +86,13 @@ class Words:
     def of(cls, column: pa.Array, lower: bool = False) -> Words:
         data, offsets = text_bytes(column, lower)
         text = data[: offsets[-1]]
-        gap = np.ones(len(text) + 2, bool)
-        gap[1:-1] = (text == 32) | ((text - np.uint8(9)) < 5)
+        return cls.between(data, offsets, (text == 32) | ((text - np.uint8(9)) < 5))
+
+    @classmethod
+    def between(cls, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> Words:
+        """The runs of bytes between ``gaps`` (a flag for each byte of the texts), cut where a row ends."""
+        gap = np.ones(len(gaps) + 2, bool)
+        gap[1:-1] = gaps
         border = np.flatnonzero(gap[1:] != gap[:-1])
         inner = offsets[1:-1]
         inner = np.unique(inner[~gap[inner] & ~gap[inner + 1]])
