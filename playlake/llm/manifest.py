@@ -25,8 +25,8 @@ from playlake.session import checkpointed
 ARITY = 8
 #: Levels of a block: it has up to ARITY ** LEVELS leaves.
 LEVELS = 4
-WITNESS = "array<struct<left string, right string>>"
-ABOVE = T.StructType.fromDDL(f"witness {WITNESS}, subroot string, root string")
+WITNESS = T.ArrayType(T.StructType().add("left", "string").add("right", "string"))
+ABOVE = T.StructType().add("witness", WITNESS).add("subroot", "string").add("root", "string")
 
 
 def digest(text: str) -> str:
