@@ -54,8 +54,7 @@ def main(argv=None) -> int:
             from playlake.plans.tables import publish
 
             for r in counts.collect():
-                publish(spark, args.database, r.table_name, f"{args.out}/{r.table_name}",
-                        partitioned=args.load == "lake" and r.table_name in ("songs", "time", "songplays"))
+                publish(spark, args.database, r.table_name, f"{args.out}/{r.table_name}")
     elif args.load == "serving":
         counts = pipelines.run_serving_from_files(spark, args.csv, args.out, args.buckets)
     elif args.load == "land":

@@ -33,14 +33,14 @@ def log_lines_stage_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid raw lines staged through the ordered path list into all-text columns (length double).
 
     Invalid lines are written to a rejects folder beside the staging table and
-    their number is logged.
+    their number is reported in the log.
     """
     staged, rejected = incremental.stage_log_lines(inputs.log_lines(spark, data_dir))
     out = work_dir(spark, "staging_events")
     write_parquet(staged, f"{out}/staging_events")
     write_parquet(rejected, f"{out}/rejected")
     n_rejected = spark.read.parquet(f"{out}/rejected").count()
-    log.info("staging_events: %d lines rejected", n_rejected)
+    log.warning("staging_events: %d lines rejected", n_rejected)
     return spark.read.parquet(f"{out}/staging_events")
 
 

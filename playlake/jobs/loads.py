@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs.serving import EXTRACT_CTE
 from playlake.jobs.sql_common import PLAYS, UPSERT_FACT_CTES, WAREHOUSE_FACT_CTES, local_second
 from playlake.operators.filters import filter_plays
 from playlake.operators.keyed import table_counts
-from playlake.plans import pipelines, serving, star
+from playlake.plans import pipelines, published, serving, star
 from playlake.session import work_dir
 from playlake.sources import inputs
 
+log = logging.getLogger(__name__)
+
 
 def _counts_sql(parts: dict[str, str]) -> str:
     return "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({q})"
@@ -114,3 +118,37 @@ def star_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "songplays": filter_plays(events),  # the lookup keeps one fact row per play
         "extract": serving.play_extract(inputs.csv_events(spark, data_dir)),
     })
+
+
+# The analysts' report: plays of each artist by the listener's level and the weekday.
+STAR_REPORT = """
+SELECT a.artist_id, u.level, t.weekday, min(a.name) AS name, count(*) AS plays, count(DISTINCT p.user_id) AS listeners,
+       count(DISTINCT p.song_id) AS songs, sum(s.duration) AS seconds
+FROM SongPlays p
+JOIN Songs s ON p.song_id = s.song_id
+JOIN Artists a ON p.artist_id = a.artist_id
+JOIN Users u ON p.user_id = u.user_id
+JOIN Time t ON p.start_time = t.start_time
+GROUP BY a.artist_id, u.level, t.weekday"""
+
+STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
+
+STAR_SQL_REPORT_SQL = f"""
+WITH {UPSERT_FACT_CTES},
+last_level AS (SELECT userId, level AS user_level FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY source_file DESC, line_no DESC) AS rn FROM plays) WHERE rn = 1)
+SELECT a.artist_id, u.user_level AS level, CAST(isodow(p.start_time) - 1 AS INTEGER) AS weekday, min(a.name) AS name, count(*) AS plays,
+       count(DISTINCT p.user_id) AS listeners, count(DISTINCT p.song_id) AS songs, CAST(sum(s.duration) AS BIGINT) AS seconds
+FROM songplays_upsert p JOIN songs_first s ON p.song_id = s.song_id JOIN artists_first a ON p.artist_id = a.artist_id
+JOIN last_level u ON p.user_id = u.userId WHERE p.start_time IS NOT NULL GROUP BY ALL"""
+
+
+def star_sql_report(spark: SparkSession, data_dir: str, query: str = STAR_REPORT) -> DataFrame:
+    """Load and publish the upsert star, log a preview of each table, and run a SELECT text over the published names."""
+    out = work_dir(spark, "upsert_star")
+    database = f"star_{out[-12:]}"
+    pipelines.run_upsert(spark, inputs.catalog_songs(spark, data_dir), inputs.log_events(spark, data_dir), out)
+    published.publish_version(spark, database, "v1", {name: f"{out}/{name}" for name in STAR_TABLES})
+    for name, rows in published.preview_published(spark, database, STAR_TABLES).items():
+        log.info("%s: %s", name, rows)
+    return published.query_published(spark, database, query)

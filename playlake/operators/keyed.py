@@ -147,6 +147,42 @@ def dense_ids(df: DataFrame, order: Sequence, start: int = 1, id_col: str = "id"
     )
 
 
+# Bits of a content id below the period: a hash of the row, and its place among rows with that hash.
+HASH_BITS, PLACE_BITS = 40, 11
+
+
+def content_bucket(period: Column, content: Sequence) -> Column:
+    """The upper part of a content id: ``period`` (a small number, such as a month) and a hash of the row."""
+    row = F.shiftrightunsigned(F.xxhash64(*content), 64 - HASH_BITS)
+    return F.shiftleft(F.pmod(period.cast("long"), F.lit(1 << (63 - HASH_BITS - PLACE_BITS))), HASH_BITS).bitwiseOR(row)
+
+
+def content_ids(df: DataFrame, period: Column, content: Sequence[str], id_col: str = "id",
+                stored_ids: DataFrame | None = None) -> DataFrame:
+    """Unique long ids that follow from each row's content, so that a rerun or a retried task gives the same ones.
+
+    Rows must differ in ``content``.  The few whose hashes agree within a period are told apart by their order.
+    With ``stored_ids`` (one column, the ids of the same periods that are taken), new ids keep clear of those.
+    """
+    hashed = df.select("*", content_bucket(period, content).alias("_bucket"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*content)) - 1
+    placed = hashed.select("*", place.cast("long").alias("_place"))
+    if stored_ids is not None:
+        taken = stored_ids.toDF("_id").groupBy(F.shiftright("_id", PLACE_BITS).alias("_bucket")).agg(
+            (F.max(F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)) + 1).alias("_taken"))
+        placed = placed.join(taken, "_bucket", "left").withColumn("_place", F.col("_place") + F.coalesce("_taken", F.lit(0)))
+    full = F.raise_error(F.lit("more rows share a hash than content ids can tell apart")).cast("long")
+    new_id = F.when(F.col("_place") < 1 << PLACE_BITS, F.shiftleft("_bucket", PLACE_BITS).bitwiseOR(F.col("_place"))).otherwise(full)
+    return placed.select(new_id.alias(id_col), *df.columns)
+
+
+def missing_rows(rows: DataFrame, stored: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` that ``stored`` does not hold; all of ``cols`` are compared, NULLs being equal."""
+    ours, theirs = rows.alias("_new"), stored.select(*cols).alias("_old")
+    same = [F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")) for c in cols]
+    return ours.join(theirs, same, "left_anti")
+
+
 def sparse_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Unique, non-consecutive long ids (partition index in the high bits)."""
     return df.select(F.monotonically_increasing_id().alias(id_col), *df.columns)

@@ -16,7 +16,9 @@ Arrival order is every stored row first, then the batch in (source_file, line_no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +27,9 @@ from playlake.operators.keyed import insert_ignore, upsert_columns
 from playlake.plans import star
 from playlake.schemas import LOG_EVENT_SCHEMA, LOG_FIELDS, LOG_POSITION
 from playlake.sources.json_files import LOG_JSON_PATHS, parse_json_lines, stage_json_paths
+from playlake.sources.sinks import write_parquet
+
+log = logging.getLogger(__name__)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -43,19 +48,38 @@ def invalid_log_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select(*LOG_POSITION, F.col("_raw").alias("value"))
 
 
+def staged_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line in the all-text staging layout (length as double), with ``is_valid``."""
+    return stage_json_paths(lines, LOG_JSON_PATHS, {"length": T.DoubleType()})
+
+
 def stage_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stage raw lines into the all-text staging layout (length as double).
 
     Returns ``(staged, rejected)``: valid lines through the ordered path list,
     and the invalid lines with their file and line number.
     """
-    staged = stage_json_paths(lines, LOG_JSON_PATHS, {"length": T.DoubleType()})
+    staged = staged_lines(lines)
     return (
         staged.where("is_valid").drop("is_valid"),
         staged.where(~F.col("is_valid")).select(*LOG_POSITION),
     )
 
 
+def store_valid(parsed: DataFrame, path: str) -> int:
+    """Write the valid rows of parsed or staged lines to ``path``; return how many lines were rejected.
+
+    Both happen in one pass.  The number also goes to the log, as a warning.
+    """
+    seen = Observation("lines")
+    counted = parsed.observe(seen, F.count_if(~F.col("is_valid")).alias("rejected"))
+    write_parquet(counted.where("is_valid").drop("is_valid"), path)
+    rejected = seen.get["rejected"]
+    if rejected:
+        log.warning("%d log lines were rejected, as they are not one complete JSON object", rejected)
+    return rejected
+
+
 def merge_users(stored_users: DataFrame, batch_events: DataFrame) -> DataFrame:
     """Merge the batch's plays into a users table: stored names kept, latest level taken."""
     plays = filter_plays(batch_events).select(

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from playlake.operators.keyed import check_constraints, table_counts
 from playlake.plans import serving, star
-from playlake.schemas import STAR_NOT_NULL, STAR_PRIMARY_KEYS
-from playlake.sources.csv_files import read_quoted_csv, write_quoted_csv
+from playlake.plans.incremental import parse_log_lines, store_valid
+from playlake.schemas import EXTRACT_COLUMNS, LOG_POSITION, STAR_NOT_NULL, STAR_PRIMARY_KEYS
+from playlake.sources.csv_files import read_event_csv, read_quoted_csv, write_quoted_csv
 from playlake.sources.sinks import read_keyed, write_parquet, write_partitioned
-from playlake.schemas import EXTRACT_COLUMNS
+from playlake.sources.text_files import numbered_lines, read_catalog_json
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +43,14 @@ def _violations(report: DataFrame) -> list:
     return [r.asDict() for r in report.where(F.col("violations") > 0).collect()]
 
 
-def _publish(spark: SparkSession, database: str | None, out: str, names, partitioned=()) -> None:
+def _publish(spark: SparkSession, database: str | None, out: str, names) -> None:
     """Point ``database.<name>`` at each table just written (see :func:`playlake.plans.tables.publish`)."""
     if database is None:
         return
     from playlake.plans.tables import publish
 
     for name in names:
-        publish(spark, database, name, f"{out}/{name}", partitioned=name in partitioned)
+        publish(spark, database, name, f"{out}/{name}")
 
 
 def run_upsert(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str,
@@ -84,9 +85,10 @@ def stage(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str)
     return spark.read.parquet(f"{out}/staging_songs"), spark.read.parquet(f"{out}/staging_events")
 
 
-def _typed_events(staged: DataFrame) -> DataFrame:
+def typed_events(staged: DataFrame) -> DataFrame:
+    """Staged text converted to the types of log events; text that is no number of its type becomes NULL."""
     types = {"itemInSession": "int", "registration": "double", "sessionId": "long", "status": "int", "ts": "long"}
-    return staged.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in staged.columns])
+    return staged.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in staged.columns])
 
 
 def run_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str,
@@ -97,7 +99,7 @@ def run_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, ou
     With ``database``, the seven tables are published there.
     """
     staging_songs, staging_events = stage(spark, catalog, events, out)
-    ev = _typed_events(staging_events)
+    ev = typed_events(staging_events)
     write_parquet(star.songplays_warehouse(ev, staging_songs), f"{out}/songplays")
     write_parquet(star.users_warehouse(ev), f"{out}/users")
     write_parquet(star.songs_warehouse(staging_songs), f"{out}/songs")
@@ -117,53 +119,66 @@ def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: st
              database: str | None = None) -> DataFrame:
     """Write the five lake datasets; songs by (year, artist_id), time and songplays by (year, month).
 
-    With ``database``, the datasets are published there as partitioned tables.
+    The dataset ``merged_files`` beside them tells later merges which log lines are in.  With ``database``, the
+    datasets are published there.
     """
     write_partitioned(star.songs_lake(catalog), f"{out}/songs", ["year", "artist_id"], method="range")
     write_parquet(star.artists_lake(catalog), f"{out}/artists")
     write_parquet(star.users_lake(events), f"{out}/users")
     write_partitioned(star.time_lake(events), f"{out}/time", ["year", "month"])
     write_partitioned(star.songplays_lake(events, catalog), f"{out}/songplays", ["year", "month"])
+    write_parquet(star.merged_files(events), f"{out}/merged_files")
     stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("songs", "artists", "users", "time", "songplays")}
-    _publish(spark, database, out, stored, partitioned=("songs", "time", "songplays"))
+    _publish(spark, database, out, stored)
     return table_counts(stored)
 
 
-def run_serving(spark: SparkSession, csv_events: DataFrame, out: str, num_buckets: int | None = None) -> DataFrame:
-    """Write the quoted play extract and the three keyed serving tables; return data row counts."""
+def run_serving(spark: SparkSession, csv_events: DataFrame, out: str, num_buckets: int | None = None,
+                positions: bool = False) -> DataFrame:
+    """Write the quoted play extract and the three keyed serving tables; return data row counts.
+
+    With ``positions``, plays_by_user_session also has source_file and line_no of the row that won each key.
+    """
     extract = serving.play_extract(csv_events)
     write_quoted_csv(extract.select(*EXTRACT_COLUMNS), f"{out}/extract")
-    for table in ("plays_by_session", "plays_by_user_session", "listeners_by_song"):
-        serving.write_serving_table(getattr(serving, table)(extract), f"{out}/{table}", table, num_buckets)
+    tables = {
+        "plays_by_session": serving.plays_by_session(extract),
+        "plays_by_user_session": serving.plays_by_user_session(extract, LOG_POSITION if positions else ()),
+        "listeners_by_song": serving.listeners_by_song(extract),
+    }
+    for table, rows in tables.items():
+        serving.write_serving_table(rows, f"{out}/{table}", table, num_buckets)
     stored = {"extract": read_quoted_csv(spark, f"{out}/extract", EXTRACT_COLUMNS)}
-    for table in ("plays_by_session", "plays_by_user_session", "listeners_by_song"):
+    for table in tables:
         stored[table] = read_keyed(spark, f"{out}/{table}")
     return table_counts(stored)
 
 
-def run_upsert_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
-    """:func:`run_upsert` over a catalog JSON tree and a tree of daily JSON-lines log files."""
-    from playlake.sources.text_files import read_catalog_json, read_log_json
+def read_files(spark: SparkSession, song_root: str, log_root: str, out: str, glob: str = "*.json") -> tuple[DataFrame, DataFrame]:
+    """Catalog records and log events from trees of raw files, for one load into ``out``.
 
-    return run_upsert(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
+    Log lines that are not one complete JSON object are rejected and counted (see :func:`store_valid`); the valid
+    ones are parsed once and kept in ``out`` as log_events.  A malformed catalog record fails the load.
+    """
+    store_valid(parse_log_lines(numbered_lines(spark, log_root, glob)), f"{out}/log_events")
+    return read_catalog_json(spark, song_root, glob), spark.read.parquet(f"{out}/log_events")
 
 
-def run_warehouse_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
-    """:func:`run_warehouse` over a catalog JSON tree and a tree of daily JSON-lines log files."""
-    from playlake.sources.text_files import read_catalog_json, read_log_json
+def run_upsert_from_files(spark: SparkSession, song_root: str, log_root: str, out: str, glob: str = "*.json") -> DataFrame:
+    """:func:`run_upsert` over a catalog JSON tree and a tree of daily JSON-lines log files."""
+    return run_upsert(spark, *read_files(spark, song_root, log_root, out, glob), out)
 
-    return run_warehouse(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
 
+def run_warehouse_from_files(spark: SparkSession, song_root: str, log_root: str, out: str, glob: str = "*.json") -> DataFrame:
+    """:func:`run_warehouse` over a catalog JSON tree and a tree of daily JSON-lines log files."""
+    return run_warehouse(spark, *read_files(spark, song_root, log_root, out, glob), out)
 
-def run_lake_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
-    """:func:`run_lake` over a catalog JSON tree and a tree of daily JSON-lines log files."""
-    from playlake.sources.text_files import read_catalog_json, read_log_json
 
-    return run_lake(spark, read_catalog_json(spark, song_root), read_log_json(spark, log_root), out)
+def run_lake_from_files(spark: SparkSession, song_root: str, log_root: str, out: str, glob: str = "*.json") -> DataFrame:
+    """:func:`run_lake` over a catalog JSON tree and a tree of daily JSON-lines log files."""
+    return run_lake(spark, *read_files(spark, song_root, log_root, out, glob), out)
 
 
 def run_serving_from_files(spark: SparkSession, csv_root: str, out: str, num_buckets: int | None = None) -> DataFrame:
-    """:func:`run_serving` over a folder of daily CSV exports."""
-    from playlake.sources.csv_files import read_event_csv
-
-    return run_serving(spark, read_event_csv(spark, csv_root), out, num_buckets)
+    """:func:`run_serving` over a folder of daily CSV exports; plays_by_user_session keeps file and line of each row."""
+    return run_serving(spark, read_event_csv(spark, csv_root), out, num_buckets, positions=True)

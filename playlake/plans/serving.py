@@ -13,6 +13,8 @@ lookup by partition key reads one bucket folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def serving_rows(extract: DataFrame) -> DataFrame:
     return extract.select(*cols, *LOG_POSITION)
 
 
+def named_rows(extract: DataFrame) -> DataFrame:
+    """:func:`serving_rows` with name, the first and last name with a space between."""
+    return serving_rows(extract).withColumn("name", full_name("firstName", "lastName"))
+
+
 def _keyed(rows: DataFrame, table: str, extra=()) -> DataFrame:
     pk, ck = LAYOUTS[table]
     key = [*pk, *ck]
@@ -66,10 +73,12 @@ def plays_by_session(extract: DataFrame) -> DataFrame:
     return _keyed(serving_rows(extract), "plays_by_session")
 
 
-def plays_by_user_session(extract: DataFrame) -> DataFrame:
-    """One row per (userId, sessionId, itemInSession) with name = first, space, last."""
-    rows = serving_rows(extract).withColumn("name", full_name("firstName", "lastName"))
-    return _keyed(rows, "plays_by_user_session", extra=("name",))
+def plays_by_user_session(extract: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per (userId, sessionId, itemInSession) with name = first, space, last.
+
+    ``extra`` may name source_file and line_no, to keep where the winning row came from.
+    """
+    return _keyed(named_rows(extract), "plays_by_user_session", extra=("name", *extra))
 
 
 def listeners_by_song(extract: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ Arrival order is (source_file, record_no) for the catalog and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import (
@@ -28,7 +28,7 @@ from playlake.functions import (
 )
 from playlake.operators.filters import filter_has_time, filter_plays
 from playlake.operators.joins import join_plays_catalog, join_plays_catalog_time, lookup_first_match
-from playlake.operators.keyed import dense_ids, first_and_last_by_key, first_by_key, sparse_ids
+from playlake.operators.keyed import content_ids, dense_ids, first_and_last_by_key, first_by_key
 from playlake.schemas import (
     CATALOG_POSITION,
     LAKE_TIME_ZONE,
@@ -215,8 +215,12 @@ def songplays_upsert(events: DataFrame, catalog: DataFrame | None = None, first_
     return lookup_first_match(numbered, songs, artists, hot_from=raw).select(*SONGPLAYS_COLUMNS)
 
 
-def songplays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct plays joined to every catalog record of the same title and artist; ids from 0."""
+WAREHOUSE_FACT = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+LAKE_FACT = WAREHOUSE_FACT[1:]
+
+
+def songplays_warehouse_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct plays joined to every catalog record of the same title and artist, before ids are assigned."""
     pairs = join_plays_catalog(filter_plays(events), catalog, ("song_id", "artist_id"))
     distinct = pairs.select(
         epoch_ms_to_second("ts").alias("start_time"),
@@ -228,17 +232,21 @@ def songplays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "location",
         F.col("userAgent").alias("user_agent"),
     ).distinct()
-    with_date = distinct.select("*", timestamp_to_date("start_time").alias("start_date"))
-    order = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
-    return dense_ids(with_date, order, start=0, id_col="songplay_id").select(*SONGPLAYS_COLUMNS)
+    return distinct.select("*", timestamp_to_date("start_time").alias("start_date"))
 
 
-def songplays_lake(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_ZONE) -> DataFrame:
-    """Catalog-matched plays in local time with year and month, duplicates removed on the UTC second."""
+def songplays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct plays joined to every catalog record of the same title and artist; ids from 0."""
+    rows = songplays_warehouse_rows(events, catalog)
+    return dense_ids(rows, WAREHOUSE_FACT, start=0, id_col="songplay_id").select(*SONGPLAYS_COLUMNS)
+
+
+def songplays_lake_rows(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_ZONE) -> DataFrame:
+    """Catalog-matched plays in local time with year and month, distinct on utc_second, before ids are assigned."""
     plays = filter_has_time(filter_plays(events))
     pairs = join_plays_catalog(plays, catalog, ("song_id", "artist_id"))
     distinct = pairs.select(
-        F.floor(F.col("ts") / 1000).cast("long").alias("_utc_second"),
+        F.floor(F.col("ts") / 1000).cast("long").alias("utc_second"),
         F.col("userId").alias("user_id"),
         "level",
         "song_id",
@@ -247,12 +255,28 @@ def songplays_lake(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_
         "location",
         F.col("userAgent").alias("user_agent"),
     ).distinct()
-    local = epoch_ms_to_local(F.col("_utc_second") * 1000, zone)
-    facts = distinct.select(
-        local.alias("start_time"), "user_id", "level", "song_id", "artist_id", "session_id", "location",
-        "user_agent", F.year(local).alias("year"), F.month(local).alias("month"),
-    )
-    return sparse_ids(facts, "songplay_id")
+    local = epoch_ms_to_local(F.col("utc_second") * 1000, zone)
+    return distinct.select("utc_second", local.alias("start_time"), *LAKE_FACT, F.year(local).alias("year"),
+                           F.month(local).alias("month"))
+
+
+def merged_files(events: DataFrame) -> DataFrame:
+    """The log files that events came from, each with its last line."""
+    return events.groupBy("source_file").agg(F.max("line_no").alias("last_line"))
+
+
+def lake_month() -> Column:
+    """Months since year 0 of a lake row."""
+    return F.col("year") * 12 + F.col("month")
+
+
+def songplays_lake(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_ZONE) -> DataFrame:
+    """Catalog-matched plays in local time with year and month, duplicates removed on the UTC second.
+
+    Ids follow from the rows' content, so a retried task writes the ids that the lost one did.
+    """
+    rows = songplays_lake_rows(events, catalog, zone)
+    return content_ids(rows, lake_month(), ["utc_second", *LAKE_FACT], "songplay_id").drop("utc_second")
 
 
 def plays_catalog_time(events: DataFrame, catalog: DataFrame, zone: str = LAKE_TIME_ZONE) -> DataFrame:
@@ -266,3 +290,16 @@ def plays_catalog_time(events: DataFrame, catalog: DataFrame, zone: str = LAKE_T
         "source_file", "line_no", "song_id", "artist_id", "start_time", "year", "month"
     )
 
+
+
+def joined_star(star: dict[str, DataFrame]) -> DataFrame:
+    """Every fact of a stored upsert star with what the four dimensions say of it; NULL where they have no row."""
+    facts = star["songplays"].select("songplay_id", "start_time", "user_id", "session_id", "song_id", "artist_id")
+    users = star["users"].select("user_id", "first_name", "last_name", F.col("level").alias("current_level"))
+    return (
+        facts.join(star["time"].select("start_time", "hour", "weekday"), "start_time", "left")
+        .join(users, "user_id", "left")
+        .join(star["songs"].select("song_id", "title"), "song_id", "left")
+        .join(star["artists"].select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+        .select(*facts.columns, "hour", "weekday", "first_name", "last_name", "current_level", "title", "artist_name")
+    )

@@ -2,9 +2,8 @@
 
 A reload never deletes or overwrites stored data.  Each load writes every table
 into a new, empty version folder (so nothing from an earlier run can survive
-into it), and :func:`publish` then points the catalog's table name at that
-folder as an external table.  Dropping an external table removes only the
-name, never the files; retention of old versions is left to the operator.
+into it), and :func:`publish` then replaces the view of the table's name, which
+removes no files; retention of old versions is left to the operator.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ def create_namespace(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def publish(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> None:
-    """Point ``database.name`` at the Parquet dataset in ``path`` (an external table)."""
+def publish(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Point ``database.name`` at the Parquet dataset in ``path``.
+
+    The name is a view over the folder, replaced in one step: a reader finds the
+    old rows or the new ones, never a missing table.
+    """
     create_namespace(spark, database)
-    qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(f"{database}.{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
 
 
 def insert_select(df: DataFrame, target_schema, columns: Sequence[str] | None = None) -> DataFrame:
@@ -51,6 +50,15 @@ def insert_select(df: DataFrame, target_schema, columns: Sequence[str] | None =
     return df.select(cols)
 
 
+def insert_into(path: str, df: DataFrame, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> None:
+    """INSERT INTO ... SELECT: append ``df`` to the Parquet dataset in ``path``, converted to its column types.
+
+    Stored files are not touched.
+    """
+    schema = df.sparkSession.read.parquet(path).schema
+    insert_select(df, schema, columns).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def replace_table(spark: SparkSession, database: str, name: str, df: DataFrame, root: str,
                   partition_by: Sequence[str] = ()) -> str:
     """Empty-and-reload ``database.name`` with ``df``: write a new version folder, then publish it.
@@ -65,7 +73,7 @@ def replace_table(spark: SparkSession, database: str, name: str, df: DataFrame,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    publish(spark, database, name, path, partitioned=bool(partition_by))
+    publish(spark, database, name, path)
     return path
 
 

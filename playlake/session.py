@@ -35,7 +35,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "(HDFS, S3, ABFS, ...) that every executor can reach"
             )
         base = tempfile.mkdtemp(prefix="playlake-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")

@@ -75,12 +75,12 @@ def read_log_json(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("source_file", "line_no", "r.*")
 
 
-def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
+def read_catalog_json(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """Catalog JSON files below ``root`` as catalog records (the catalog_songs layout).
 
     record_no is the 0-based line of the record in its file, so records keep
     their order within a file even when blank lines are skipped.  Malformed lines fail the read.
     """
-    lines = numbered_lines(spark, root, "*.json").where(F.trim("value") != "")
+    lines = numbered_lines(spark, root, glob).where(F.trim("value") != "")
     parsed = _parsed(lines, CATALOG_RECORD_SCHEMA)
     return parsed.select("source_file", (F.col("line_no") - 1).alias("record_no"), "r.*")

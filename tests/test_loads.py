@@ -53,3 +53,26 @@ def test_loads_publish_catalog_tables(spark, scratch, small_dir):
     for name, n in want.items():
         assert spark.table(f"lake_test.{name}").count() == n
     assert spark.table("lake_test.songplays").where("year = 2024 AND month = 11").count() > 0
+
+
+def test_load_from_files_rejects_and_counts_bad_lines(spark, scratch, caplog):
+    import json
+    import os
+
+    from playlake.plans import pipelines, star
+
+    # Made-up files: one song, two plays of it, a line that was cut off and an empty one.
+    song = {"song_id": "SO1", "title": "Día", "artist_id": "AR1", "artist_name": "A", "duration": 99.5, "year": 0, "num_songs": 1}
+    play = {"page": "NextSong", "song": "Día", "artist": "A", "length": 100.2, "userId": "7", "level": "free", "sessionId": 1, "ts": 1733400000000}
+    for folder in ("songs/x", "logs/2024"):
+        os.makedirs(f"{scratch}/{folder}")
+    with open(f"{scratch}/songs/x/1.json", "w") as f:
+        f.write(json.dumps(song) + "\n")
+    with open(f"{scratch}/logs/2024/a.json", "w") as f:
+        f.write("\n".join([json.dumps(play), json.dumps(play)[:40], "", json.dumps(play | {"level": "paid"})]) + "\n")
+    pipelines.run_upsert_from_files(spark, f"{scratch}/songs", f"{scratch}/logs", f"{scratch}/star")
+    assert "2 log lines were rejected" in caplog.text
+    names = ("songs", "artists", "users", "time", "songplays")
+    got = star.joined_star({n: spark.read.parquet(f"{scratch}/star/{n}") for n in names}).orderBy("songplay_id").collect()
+    assert [(r.songplay_id, r.song_id, r.title, r.artist_name, r.current_level) for r in got] == [
+        (1, "SO1", "Día", "A", "paid"), (2, "SO1", "Día", "A", "paid")]

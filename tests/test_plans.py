@@ -66,7 +66,7 @@ def test_hot_key_detection_is_bounded(spark):
     from playlake.operators.skew import hot_keys
 
     df = spark.range(100000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS k")
-    found = hot_keys(df, [df.k], fraction=0.1, min_share=0.001, max_keys=10)
+    found = hot_keys(df, [df.k], fraction=0.1, min_share=0.001)
     assert hot_keys(df, [df.k], fraction=0.1)[0][0] == (0,)
     assert [k for k, _ in found] == [(0,)]
     assert 0.28 < found[0][1] < 0.39
