@@ -8,7 +8,7 @@ words, paying a penalty at each change of language, labels spans of one language
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,6 +138,44 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     return label
 
 
+def _labeller(model: LanguageModel, penalty: float) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, list]]:
+    """A function from a text column to each row's language, its share of the letters and its spans."""
+    languages, weights, scripts = np.array([*model.languages, "und"]), model.weights, model.scripts
+
+    def judge(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list]:
+        words = Words.of(column, lower=True)
+        rows, known = len(column), len(languages) - 1
+        feature, script = _features(words)
+        ascii_letters = np.concatenate(([0], np.cumsum((words.data[:-8] >= 97) & (words.data[:-8] <= 122))))[words.offsets]
+        lettered = np.diff(ascii_letters) > 0
+        for i in np.flatnonzero(~lettered & (np.diff(words.offsets) > 0)):
+            lettered[i] = any(x.isalpha() for x in column[i].as_py())
+        share, best, spans = np.zeros(rows), np.full(rows, known), [[] for _ in range(rows)]
+        if len(words) and known:
+            letters = np.concatenate(([0], np.cumsum(script > 0)))
+            letters = letters[words.end] - letters[words.start]
+            used = np.bitwise_or.reduceat(script, words.start)
+            scores = np.empty((len(words), known), np.float32)
+            for k in range(known):
+                total = np.concatenate(([0.0], np.cumsum(weights[k][feature], dtype=np.float64)))
+                scores[:, k] = total[words.end] - total[words.start]
+            fits = (used[:, None] & scripts[None, :]) != 0
+            scores -= np.where(fits | ~fits.any(1, keepdims=True), 0, 1000).astype(np.float32)
+            scores[letters == 0] = 0
+            path = best_path(scores, words.first, penalty)
+            held = np.bincount(words.row * known + path, letters, rows * known).reshape(rows, known)
+            share = held.max(1) / np.maximum(held.sum(1), 1)
+            best = np.where(lettered, held.argmax(1), known)
+            change = np.flatnonzero(np.concatenate(([True], (path[1:] != path[:-1]) | (words.row[1:] != words.row[:-1]))))
+            for a, b in zip(change, [*change[1:], len(words)], strict=True):
+                i = words.row[a]
+                if lettered[i]:
+                    spans[i].append({"first_word": a - words.first[i], "end_word": b - words.first[i], "lang": languages[path[a]]})
+        return languages[best], np.where(lettered & (best < known), share, 0.0), spans
+
+    return judge
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", penalty: float = 12.0) -> DataFrame:
     """The language of each document and its spans of one language.
 
@@ -146,41 +184,25 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     ranges of words.  A null text, one without letters, and any text under a model without
     languages get ``und``, 0 and no spans.  Repeated rows are labelled alike.
     """
-    languages, weights, scripts = np.array([*model.languages, "und"]), model.weights, model.scripts
+    judge = _labeller(model, penalty)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, most=8 << 20):
-            words = Words.of(block.column("text"), lower=True)
-            rows, known = block.num_rows, len(languages) - 1
-            feature, script = _features(words)
-            ascii_letters = np.concatenate(([0], np.cumsum((words.data[:-8] >= 97) & (words.data[:-8] <= 122))))[words.offsets]
-            lettered = np.diff(ascii_letters) > 0
-            for i in np.flatnonzero(~lettered & (np.diff(words.offsets) > 0)):
-                lettered[i] = any(x.isalpha() for x in block.column("text")[i].as_py())
-            share, best, spans = np.zeros(rows), np.full(rows, known), [[] for _ in range(rows)]
-            if len(words) and known:
-                letters = np.concatenate(([0], np.cumsum(script > 0)))
-                letters = letters[words.end] - letters[words.start]
-                used = np.bitwise_or.reduceat(script, words.start)
-                scores = np.empty((len(words), known), np.float32)
-                for k in range(known):
-                    total = np.concatenate(([0.0], np.cumsum(weights[k][feature], dtype=np.float64)))
-                    scores[:, k] = total[words.end] - total[words.start]
-                fits = (used[:, None] & scripts[None, :]) != 0
-                scores -= np.where(fits | ~fits.any(1, keepdims=True), 0, 1000).astype(np.float32)
-                scores[letters == 0] = 0
-                path = best_path(scores, words.first, penalty)
-                held = np.bincount(words.row * known + path, letters, rows * known).reshape(rows, known)
-                share = held.max(1) / np.maximum(held.sum(1), 1)
-                best = np.where(lettered, held.argmax(1), known)
-                change = np.flatnonzero(np.concatenate(([True], (path[1:] != path[:-1]) | (words.row[1:] != words.row[:-1]))))
-                for a, b in zip(change, [*change[1:], len(words)], strict=True):
-                    i = words.row[a]
-                    if lettered[i]:
-                        spans[i].append({"first_word": a - words.first[i], "end_word": b - words.first[i], "lang": languages[path[a]]})
+            best, share, spans = judge(block.column("text"))
             kind = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32()), ("lang", pa.string())]))
-            yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(languages[best]), pa.array(np.where(lettered & (best < known), share, 0.0)), pa.array(spans, kind)], ["key", "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(best), pa.array(share), pa.array(spans, kind)], ["key", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(label, f"key {kind}, lang_pred string, score double, spans array<{SPAN}>").withColumnRenamed("key", key)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 12.0) -> DataFrame:
+    """The rows of ``docs`` that :func:`label_languages` gives a language, with all their columns, in one pass."""
+    judge = _labeller(model, penalty)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text):
+            yield block.filter(pa.array(judge(block.column(text))[0] != "und"))
+
+    return docs.mapInArrow(keep, docs.schema)

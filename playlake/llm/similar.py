@@ -23,9 +23,8 @@ from playlake.llm.components import components
 from playlake.llm.storage import stored
 from playlake.llm.words import Words, add_up, blocks, mix, runs
 
-#: Bytes kept of each shingle's hash.
-WIDTH = 6
-KEEP = np.uint64((1 << 8 * WIDTH) - 1)
+#: Bytes of each shingle's hash.
+WIDTH = 8
 #: Texts that must hold a shingle for it to be frequent: this many, and this share of all.
 FREQUENT, FREQUENT_SHARE = 30, 1e-4
 #: Slots by which a scan skips texts that no pair names.
@@ -35,13 +34,11 @@ MAP = ["map0", "map1", "map2", "map3"]
 
 
 def pack(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH].tobytes()
+    return hashes.astype("<u8").tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // WIDTH, 8), np.uint8)
-    out[:, :WIDTH] = np.frombuffer(data, np.uint8).reshape(-1, WIDTH)
-    return out.reshape(-1).view("<u8")
+    return np.frombuffer(data, "<u8")
 
 
 def parity(shingles: np.ndarray, slots: int) -> np.ndarray:
@@ -64,8 +61,8 @@ def shingle_sets(texts: DataFrame, size: int) -> DataFrame:
                 few = hashes[words.first[row] : words.first[row + 1]]
                 if not len(own) and len(few):
                     own = mix((few * (np.arange(1, len(few) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1))).sum(keepdims=True))
-                own = np.unique(own & KEEP)
-                prints[:, row] = mix(own).sum(), mix(own ^ KEEP).sum()
+                own = np.unique(own)
+                prints[:, row] = mix(own).sum(), mix(~own).sum()
                 maps[:, row] = parity(own, 64 * len(MAP)).view(np.int64)
                 sets.append(pack(own))
             columns = [pa.array([len(x) // WIDTH for x in sets], pa.int64()), pa.array(sets, pa.binary()), *(pa.array(x.view(np.int64)) for x in (*prints, *maps))]
@@ -82,7 +79,7 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "shingles", 16 << 20):
+        for batch in blocks(batches, "shingles"):
             _, distinct = np.unique(batch.column("print").to_numpy(), return_index=True)
             data = batch.column("shingles").take(pa.array(distinct)).to_pylist()
             keys = np.sort(unpack(b"".join(data)))
@@ -97,7 +94,7 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
 def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """token, key and n for each shingle in the extended prefix of each set, rare shingles before frequent ones."""
 
-    known = np.append(frequent, KEEP + np.uint64(1))
+    known = np.append(frequent, ~np.uint64(0))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "shingles"):
@@ -144,11 +141,11 @@ def bit_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(out, pa.binary())], ["key", "n", "value"])
 
 
-def _attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Both texts' n and value beside each pair."""
+def _attach(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """Both texts' n and value beside each pair whose sizes allow a link."""
     for side in ("a", "b"):
         pairs = pairs.join(table.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("value").alias(f"value_{side}")), side)
-    return pairs
+    return pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
 
 def _named(pairs: DataFrame, sets: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
@@ -199,8 +196,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * ((len(x) + len(y)) // WIDTH - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    near = stored(_attach(pairs, _named(pairs, sets, bit_maps)).mapInArrow(possible, "a long, b long"), "pairs")
-    return stored(_attach(near, _named(near, sets)).mapInArrow(similar, "a long, b long"), "similar-pairs")
+    near = stored(_attach(pairs, _named(pairs, sets, bit_maps), percent).mapInArrow(possible, "a long, b long"), "pairs")
+    return stored(_attach(near, _named(near, sets), percent).mapInArrow(similar, "a long, b long"), "similar-pairs")
 
 
 def pairs_apart(held: DataFrame, percent: int) -> DataFrame:
