@@ -100,6 +100,14 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in languages.label_languages(train, languages.train_languages(train.limit(0))).collect()} == {"und"}
 
 
+def test_rows_in_known_languages_keep_their_columns(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en", "a"), (2, "der Hund und die Katze", "de", "b"), (3, "12 34", "en", "c"), (4, None, None, None), (1, "the cat and the dog", "en", "a")],
+                                 "doc_id long, text string, lang string, lang_pred string")
+    kept = languages.in_known_language(docs, languages.train_languages(docs))
+    assert kept.schema == docs.schema
+    assert sorted(r.lang_pred for r in kept.collect()) == ["a", "a", "b"]
+
+
 def test_quality_counts(spark):
     rows = ["a b c d e x a b c d e\nline one\nline one\n\n", None, "", "é # $ ü"]
     docs = table(spark, rows)
@@ -176,6 +184,33 @@ def test_main_text_is_whole():
     assert main(f'<div><p>{long}</p><ul>{items}</ul><p>{long}</p></div><div class="site-footer">no</div>') == f"{long} a b c d e {long}"
 
 
+def test_main_text_with_end_tags_left_out():
+    text = main_text.main_text
+    assert text('<article><p class="ad">buy now<p>article text</article>') == "article text"
+    assert text('<article><ul><li class="ad">buy<li>one<li>two</ul><table><tr><td class="advert">buy<td>cell<tr><td>more</table></article>') == "one two cell more"
+    assert text('<article><p>one<div class="ad"><p>buy</div>two</article>') == "one two"
+
+
+def test_main_text_without_comments_and_adverts_of_any_name():
+    for name in ("user-comments", "reader-comments", "post-comments", "google-ads", "ad-300x250"):
+        assert main_text.main_text(f'<article><p>The text.</p><div class="{name}">Something else.</div></article>') == "The text.", name
+    assert main_text.main_text('<article class="x"><div class="has-comments"><p>The text.</p></div></article>') == "The text."
+
+
+def test_main_text_of_deep_pages_takes_little_memory():
+    import tracemalloc
+
+    # Made-up pages whose elements are never closed.
+    def peak(n: int) -> int:
+        tracemalloc.start()
+        assert main_text.main_text("<article>" + "<div>word " * n) == " ".join(["word"] * n)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(20_000) < 3 * peak(10_000)
+
+
 def test_mix_stays_within_budget(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 50 == 0 else "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
