@@ -15,8 +15,7 @@ from playlake.llm.storage import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents written in one of the corpus's languages; null texts and ones without letters go."""
-    labels = languages.label_languages(docs, languages.train_languages(docs))
-    return docs.join(labels.where("lang_pred = 'und'").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return languages.in_known_language(docs, languages.train_languages(docs))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
