@@ -13,7 +13,7 @@ from playlake.jobs.sql_common import (
     UPSERT_FACT_CTES,
     WAREHOUSE_FACT_CTES,
 )
-from playlake.plans import quality, reports
+from playlake.plans import listening, quality, reports
 from playlake.sources import inputs
 
 
@@ -371,3 +371,38 @@ SELECT userId AS user_id, active_days, len AS longest_streak_days, last_day AS l
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the longest run of consecutive days with a play."""
     return reports.listening_streaks(_ev(spark, data_dir))
+
+
+NEXT_SONG_PREFERENCES_SQL = """
+WITH once AS (SELECT * FROM log_events WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY source_file, line_no) = 1),
+follows AS (SELECT song, artist, lead(song) OVER w AS next_song, lead(artist) OVER w AS next_artist FROM once
+            WINDOW w AS (PARTITION BY sessionId ORDER BY itemInSession)),
+pairs AS (SELECT song, artist, next_song, next_artist, count(*) AS times FROM follows WHERE next_song IS NOT NULL GROUP BY ALL)
+SELECT song, artist, CAST(row_number() OVER (PARTITION BY song, artist ORDER BY times DESC, next_song, next_artist) AS INTEGER) AS rank,
+       next_song, next_artist, times, times / sum(times) OVER (PARTITION BY song, artist) AS share
+FROM pairs QUALIFY rank <= 5"""
+
+
+def next_song_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five songs that most often follow each song in a session."""
+    return listening.next_songs(_ev(spark, data_dir))
+
+
+CHURN_AFTER_DOWNGRADE_SQL = """
+WITH e AS (SELECT DISTINCT userId, ts, source_file, line_no, level, page FROM log_events WHERE userId <> '' AND ts IS NOT NULL),
+marked AS (SELECT *, CASE WHEN level IS DISTINCT FROM lag(level) OVER w OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS begins FROM e
+           WINDOW w AS (PARTITION BY userId ORDER BY ts, source_file, line_no)),
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY userId ORDER BY ts, source_file, line_no) AS run FROM marked),
+stretches AS (SELECT userId, run, any_value(level) AS level, min(ts) AS ts, count(*) FILTER (WHERE page = 'NextSong') AS plays FROM runs GROUP BY userId, run),
+beside AS (SELECT *, lag(level) OVER w AS paid_level, lag(ts) OVER w AS paid_ts, lag(plays) OVER w AS paid_plays,
+                  coalesce(lead(ts) OVER w, (SELECT max(ts) FROM log_events)) AS next_ts FROM stretches WINDOW w AS (PARTITION BY userId ORDER BY run))
+SELECT userId AS user_id, make_timestamp(ts * 1000) AS downgraded_at, paid_plays, plays AS free_plays,
+       (ts - paid_ts) / 86400000 AS paid_days, (next_ts - ts) / 86400000 AS free_days,
+       paid_plays / NULLIF((ts - paid_ts) / 86400000, 0) AS paid_daily, plays / NULLIF((next_ts - ts) / 86400000, 0) AS free_daily
+FROM beside WHERE level = 'free' AND paid_level = 'paid'"""
+
+
+def churn_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' moves from paid to free, with their daily plays before and after."""
+    return listening.churn_after_downgrade(_ev(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.plans import serving
 from playlake.session import work_dir
 from playlake.sources import inputs
-from playlake.sources.csv_files import type_csv_events, write_quoted_csv
+from playlake.sources.csv_files import clean_history, type_csv_events, write_quoted_csv
 from playlake.sources.sinks import read_keyed
 from playlake.schemas import EXTRACT_COLUMNS
 
@@ -52,6 +52,11 @@ def csv_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_csv_events(inputs.csv_events(spark, data_dir))
 
 
+def csv_exports_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of all events in the overlapping exports, wrongly decoded names repaired."""
+    return clean_history(inputs.csv_events(spark, data_dir))
+
+
 PLAY_EXTRACT_SQL = f"WITH {EXTRACT_CTE} SELECT * FROM extract"
 
 

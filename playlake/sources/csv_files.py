@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.functions import empty_to_null, sci_text_to_long
-from playlake.schemas import CSV_FIELDS
+from playlake.operators.keyed import first_by_key
+from playlake.schemas import CSV_FIELDS, LOG_POSITION
 
 # Options that make Spark's CSV reader and writer agree byte for byte: quotes
 # are escaped by doubling and no whitespace is trimmed.
@@ -90,3 +94,24 @@ def type_csv_events(events: DataFrame) -> DataFrame:
         else:
             out.append(clean(c).alias(c))
     return events.select(out)
+
+
+def repair_text(text: Column) -> Column:
+    """Text whose UTF-8 bytes were read as Latin-1, decoded as it should have been; any other text as it is."""
+    damaged = text.rlike(r"[\x{80}-\x{FF}]") & ~text.rlike(r"[^\x{00}-\x{FF}]")
+    decoded = F.when(damaged, F.encode(text, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.when(F.is_valid_utf8(decoded), decoded), text)
+
+
+def clean_history(exports: DataFrame) -> DataFrame:
+    """Each event of the overlapping exports once, with artist, song and location repaired.
+
+    Names can be damaged twice, so the repair is done twice.  Of events that are equal in all fields after it, the
+    first to arrive stays; ``repaired`` tells whether that row was changed.
+    """
+    names = ("artist", "song", "location")
+    mended = exports.withColumns({f"_{c}": repair_text(repair_text(F.col(c))) for c in names})
+    changed = reduce(or_, [F.col(f"_{c}") != F.col(c) for c in names])
+    rows = mended.withColumn("repaired", F.coalesce(changed, F.lit(False))).drop(*names).withColumnsRenamed({f"_{c}": c for c in names})
+    first = first_by_key(rows, CSV_FIELDS, LOG_POSITION, [*LOG_POSITION, "repaired"])
+    return first.select(*LOG_POSITION, *CSV_FIELDS, "repaired")

@@ -13,7 +13,7 @@ NAMES = [
     "session_summary", "user_listening_summary", "repeat_listens", "plays_by_state",
     "artist_listener_counts", "song_year_plays", "duplicate_events_report", "late_events_report",
     "log_quality_report", "star_constraint_report", "inactivity_sessions", "paid_conversion",
-    "listening_streaks",
+    "listening_streaks", "next_song_preferences", "churn_after_downgrade",
 ]
 
 
