@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--incoming", required=True, help="folder where files arrive")
         s.add_argument("--out", required=True, help="output and checkpoint folder (reuse it to resume)")
         s.add_argument("--format", default="parquet", help="file format of the arriving files")
+        if name != "land":
+            s.add_argument("--database", default="live", help="catalog database of the table that is kept up to date")
     return p
 
 
@@ -62,12 +64,12 @@ def main(argv=None) -> int:
         counts = landing.landed_files(spark, args.out).selectExpr("source_file AS table_name",
                                                                     "landed + quarantined AS row_count")
     elif args.load == "hourly":
-        aggregates.run_hourly_plays(spark, args.incoming, args.out, args.format)
-        counts = aggregates.hourly_plays(spark, args.out).selectExpr(
+        aggregates.run_hourly_plays(spark, args.incoming, f"{args.database}.hourly_plays", args.out, args.format)
+        counts = spark.table(f"{args.database}.hourly_plays").selectExpr(
             "CAST(window_start AS STRING) AS table_name", "plays AS row_count")
     else:
-        aggregates.run_users_latest_level(spark, args.incoming, args.out, args.format)
-        counts = aggregates.users_latest_level(spark, args.out).groupBy().count().selectExpr(
+        aggregates.run_users_latest_level(spark, args.incoming, f"{args.database}.users", args.out, args.format)
+        counts = spark.table(f"{args.database}.users").groupBy().count().selectExpr(
             "'users' AS table_name", "count AS row_count")
     for r in counts.orderBy("table_name").toLocalIterator():
         print(f"{r.table_name}\t{r.row_count}")

@@ -13,7 +13,7 @@ from playlake.jobs.sql_common import (
     UPSERT_FACT_CTES,
     WAREHOUSE_FACT_CTES,
 )
-from playlake.plans import listening, quality, reports
+from playlake.plans import listening, quality, recommendations, reports
 from playlake.sources import inputs
 
 
@@ -406,3 +406,8 @@ FROM beside WHERE level = 'free' AND paid_level = 'paid'"""
 def churn_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' moves from paid to free, with their daily plays before and after."""
     return listening.churn_after_downgrade(_ev(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten songs for each user that they have not played yet."""
+    return recommendations.recommend_songs(_ev(spark, data_dir))

@@ -53,11 +53,18 @@ def first_record_of_each_file(records: DataFrame) -> DataFrame:
 def is_json_object(value: Column | str) -> Column:
     """Whether a text is exactly one complete JSON object, with nothing but white space around it; false for NULL.
 
-    The parser alone would accept text after the object, so the value is also counted as an array's only element.
+    The text is counted as the only element of an array, and that array as the only element of another, since Spark's
+    parsers ignore what follows the value they read.  Counting allows strings in single quotes and with control
+    characters, which the strict parser doesn't; that one rejects objects that repeat a key, so what it rejects is searched for such strings.
     """
     text = F.btrim(value, F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(text).isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    return F.coalesce(text.startswith("{") & text.endswith("}") & parsed, F.lit(False))
+
+    def alone(left: str, right: str) -> Column:
+        return F.json_array_length(F.concat(F.lit(left), text, F.lit(right))) == 1
+
+    strings = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+    strict = F.when(F.try_parse_json(text).isNotNull(), True).otherwise(~F.regexp_replace(text, strings, "").rlike("[\"']"))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & alone("[", "]") & alone("[[", "]]") & strict, F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_EVENT_SCHEMA, value_col: str = "value") -> DataFrame:

@@ -1,33 +1,24 @@
 """Streaming aggregates: hourly plays and listeners, and the users table with latest level.
 
-Both use stateful aggregation in update mode.  Each micro-batch's updated
-groups are appended to an update log, in a folder per batch id, and a marker
-row is appended once the batch is written.  The current result is, per group,
-the row of the latest batch up to the newest marked one.  A batch replayed
-after a failure appends the same rows again under the same id, which leaves
-that result unchanged, and a batch interrupted before its marker is ignored
-until its replay completes: exactly-once results from an at-least-once sink,
-without deleting anything.  No watermark is set: late events still update
-their hour.
-
-:func:`compact` folds the marked batches into a snapshot (latest row per
-group) so readers scan the snapshot and only the batches after it.  Run at
-most one compaction at a time per output folder.
-
-Layout below ``out_dir``: ``updates/batch_id=N``, ``done`` (batch markers),
-``snapshots/upto=N`` with ``snapshots_done`` (snapshot markers), ``checkpoint``.
+Spark's state holds the totals.  After each micro-batch the whole result is written to a new folder below ``out_dir``, and the
+table's name is pointed at it in one step.  Readers therefore always find the result of a finished batch, and a batch that is
+repeated after a failure gives the same result again.  No watermark is set: late events still count in their hour.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions import epoch_ms_to_timestamp
 from playlake.operators.filters import filter_has_time, filter_plays
+from playlake.plans.tables import publish
 from playlake.schemas import LOG_EVENTS_SCHEMA, LOG_POSITION
+from playlake.sources.sinks import write_parquet
 
 HOUR_MS = 3_600_000
 
@@ -59,21 +50,18 @@ def latest_user_groups(events: DataFrame) -> DataFrame:
     ).select("user_id", "_first.first_name", "_first.last_name", "_first.gender", "level")
 
 
-def _append_with_batch_id(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/updates"))
-        marker = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
-        marker.coalesce(1).write.mode("append").parquet(f"{out_dir}/done")
-
-    return write
+def _run(groups: DataFrame, result: Callable[[DataFrame], DataFrame], name: str, out_dir: str, wait: bool) -> StreamingQuery:
+    database, table = name.split(".")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        write_parquet(result(batch), path)
+        publish(batch.sparkSession, database, table, path)
 
-def _run(groups: DataFrame, out_dir: str, wait: bool) -> StreamingQuery:
     query = (
-        groups.writeStream.outputMode("update")
+        groups.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_append_with_batch_id(out_dir))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -82,82 +70,19 @@ def _run(groups: DataFrame, out_dir: str, wait: bool) -> StreamingQuery:
     return query
 
 
-def _max_marker(spark: SparkSession, folder: str, col: str) -> int | None:
-    """The largest id in a marker folder, or None when nothing is marked yet."""
-    try:
-        return spark.read.parquet(folder).agg(F.max(col)).first()[0]
-    except AnalysisException:
-        return None
-
-
-def _latest(spark: SparkSession, out_dir: str, key: list[str], cols: list[str]) -> DataFrame:
-    """Latest row per group: the newest snapshot plus the marked batches after it."""
-    done = _max_marker(spark, f"{out_dir}/done", "batch_id")
-    upto = _max_marker(spark, f"{out_dir}/snapshots_done", "upto")
-    value_cols = [*key, *cols, "batch_id"]
-    if done is None:
-        raise RuntimeError(f"no batch of the stream writing to {out_dir} has completed yet")
-    rows = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") <= done)
-    if upto is not None:
-        snap = spark.read.parquet(f"{out_dir}/snapshots").where(F.col("upto") == upto).select(*value_cols)
-        rows = snap.unionByName(rows.where(F.col("batch_id") > upto).select(*value_cols))
-    return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v")).select(
-        *key, *[F.col(f"_v.{c}").alias(c) for c in cols])
-
-
-def compact(spark: SparkSession, out_dir: str, key: list[str], cols: list[str]) -> int | None:
-    """Fold every marked batch into a new snapshot of the latest row per group; returns its batch id."""
-    done = _max_marker(spark, f"{out_dir}/done", "batch_id")
-    upto = _max_marker(spark, f"{out_dir}/snapshots_done", "upto")
-    if done is None or (upto is not None and done <= upto):
-        return upto
-    rows = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") <= done)
-    if upto is not None:
-        snap = spark.read.parquet(f"{out_dir}/snapshots").where(F.col("upto") == upto)
-        rows = snap.select(*key, *cols, "batch_id").unionByName(
-            rows.where(F.col("batch_id") > upto).select(*key, *cols, "batch_id"))
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*cols, "batch_id"), "batch_id").alias("_v")).select(
-        *key, *[F.col(f"_v.{c}").alias(c) for c in [*cols, "batch_id"]])
-    latest.write.mode("errorifexists").parquet(f"{out_dir}/snapshots/upto={done}")
-    spark.createDataFrame([(done,)], "upto long").coalesce(1).write.mode("append").parquet(f"{out_dir}/snapshots_done")
-    return done
-
-
-def run_hourly_plays(spark: SparkSession, source_dir: str, out_dir: str, file_format: str = "parquet",
-                     max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
-    """Process the log files in ``source_dir`` not yet seen, updating hourly counts under ``out_dir``."""
-    stream = read_log_stream(spark, source_dir, file_format, max_files_per_trigger)
-    return _run(hourly_play_groups(stream), out_dir, wait)
-
-
-HOURLY_KEY, HOURLY_COLS = ["window_start", "userId"], ["plays"]
-USERS_KEY, USERS_COLS = ["user_id"], ["first_name", "last_name", "gender", "level"]
+def _by_hour(per_user: DataFrame) -> DataFrame:
+    return per_user.groupBy("window_start").agg(F.sum("plays").alias("plays"), F.count("*").alias("listeners"))
 
 
-def hourly_plays(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current hourly counts: window_start, plays and distinct listeners per UTC hour."""
-    per_user = _latest(spark, out_dir, HOURLY_KEY, HOURLY_COLS)
-    return per_user.groupBy("window_start").agg(
-        F.sum("plays").cast("long").alias("plays"), F.count(F.lit(1)).alias("listeners"))
+def run_hourly_plays(spark: SparkSession, source_dir: str, name: str, out_dir: str, file_format: str = "parquet",
+                     max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Process the log files in ``source_dir`` not yet seen; ``name`` (database.table) has window_start, plays and distinct listeners per UTC hour."""
+    stream = read_log_stream(spark, source_dir, file_format, max_files_per_trigger)
+    return _run(hourly_play_groups(stream), _by_hour, name, out_dir, wait)
 
 
-def run_users_latest_level(spark: SparkSession, source_dir: str, out_dir: str, file_format: str = "parquet",
+def run_users_latest_level(spark: SparkSession, source_dir: str, name: str, out_dir: str, file_format: str = "parquet",
                            max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
-    """Process the log files in ``source_dir`` not yet seen, upserting users under ``out_dir``."""
+    """Process the log files in ``source_dir`` not yet seen; ``name`` (database.table) has each user's first names and latest level."""
     stream = read_log_stream(spark, source_dir, file_format, max_files_per_trigger)
-    return _run(latest_user_groups(stream), out_dir, wait)
-
-
-def users_latest_level(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current users table: user_id, first_name, last_name, gender and latest level."""
-    return _latest(spark, out_dir, USERS_KEY, USERS_COLS)
-
-
-def compact_hourly_plays(spark: SparkSession, out_dir: str) -> int | None:
-    """Snapshot the hourly-plays update log (see :func:`compact`)."""
-    return compact(spark, out_dir, HOURLY_KEY, HOURLY_COLS)
-
-
-def compact_users_latest_level(spark: SparkSession, out_dir: str) -> int | None:
-    """Snapshot the users update log (see :func:`compact`)."""
-    return compact(spark, out_dir, USERS_KEY, USERS_COLS)
+    return _run(latest_user_groups(stream), lambda users: users, name, out_dir, wait)

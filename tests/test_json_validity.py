@@ -16,6 +16,9 @@ LINES = {
     '{"page":"NextSong"}}': False,
     "{'page':'NextSong'}": False,
     '{"page":"Next': False,
+    '{"page":"NextSong","page":"NextSong"}': True,
+    '{"page":"NextSong","page":"Next\tSong"}': False,
+    '{"page":"NextSong"}] [{"page":"Home"}': False,
     "[1]": False,
     "": False,
 }

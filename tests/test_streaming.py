@@ -36,29 +36,28 @@ def _split(df):
 def test_hourly_plays_over_two_deliveries_and_rerun(spark, small_dir, scratch):
     early, late = _split(inputs.log_events(spark, small_dir))
     _deliver(early, f"{scratch}/in/d1")
-    aggregates.run_hourly_plays(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=2)
-    first = aggregates.compact_hourly_plays(spark, f"{scratch}/out")
-    assert first is not None
+    name, where = "live_test.hourly_plays", (f"{scratch}/in", "live_test.hourly_plays", f"{scratch}/out")
+    aggregates.run_hourly_plays(spark, *where, max_files_per_trigger=3)
+    reader = spark.table(name)
+    before = sorted(reader.collect())
     _deliver(late, f"{scratch}/in/d2")
-    aggregates.run_hourly_plays(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=2)
-    assert_same(aggregates.hourly_plays(spark, f"{scratch}/out"), small_dir, HOURLY_SQL)
-    assert aggregates.compact_hourly_plays(spark, f"{scratch}/out") > first
-    assert_same(aggregates.hourly_plays(spark, f"{scratch}/out"), small_dir, HOURLY_SQL)
-    aggregates.run_hourly_plays(spark, f"{scratch}/in", f"{scratch}/out")
-    assert_same(aggregates.hourly_plays(spark, f"{scratch}/out"), small_dir, HOURLY_SQL)
+    aggregates.run_hourly_plays(spark, *where)
+    assert_same(spark.table(name), small_dir, HOURLY_SQL)
+    assert sorted(reader.collect()) == before  # began before the second delivery
+    aggregates.run_hourly_plays(spark, *where)
+    assert_same(spark.table(name), small_dir, HOURLY_SQL)
 
 
 def test_users_resume_after_stop(spark, small_dir, scratch):
     _deliver(inputs.log_events(spark, small_dir), f"{scratch}/in", files=8)
-    query = aggregates.run_users_latest_level(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1,
-                                              wait=False)
+    query = aggregates.run_users_latest_level(spark, f"{scratch}/in", "live_test.users", f"{scratch}/out",
+                                              max_files_per_trigger=1, wait=False)
     deadline = time.time() + 120
     while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < 1) and time.time() < deadline:
         time.sleep(0.2)
     query.stop()
-    aggregates.compact_users_latest_level(spark, f"{scratch}/out")
-    aggregates.run_users_latest_level(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=3)
-    assert_same(aggregates.users_latest_level(spark, f"{scratch}/out"), small_dir, USERS_SQL)
+    aggregates.run_users_latest_level(spark, f"{scratch}/in", "live_test.users", f"{scratch}/out", max_files_per_trigger=3)
+    assert_same(spark.table("live_test.users"), small_dir, USERS_SQL)
 
 
 def test_landing_exactly_once_with_quarantine(spark, small_dir, scratch):
