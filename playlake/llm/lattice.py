@@ -7,7 +7,7 @@ text's log-likelihood is the sum over its words and its end.
 
 The vocabulary's own scores are the starting point; rounds of expectation
 maximisation over the counted words of the training documents fit them to the corpus.
-A word of the training documents is also one edge of its own through the lattice, weighted by its
+A second score also knows whole words: a word of the training documents is one more edge, weighted by its
 discounted count, and the discounts pay for all the segmentations into pieces.
 Texts are folded from A-Z to a-z and split at white space.
 """
@@ -30,8 +30,8 @@ from playlake.llm.words import Words, add_up, blocks, mix
 LONG = 48
 #: Taken off the count of each training word and given to its segmentations.
 DISCOUNT = 0.3
-#: Words looked up in memory by each task; all others are looked up by a join.
-FREQUENT = 100_000
+#: Words with this share of all tokens are looked up in memory by each task, a million at most; all others by a join.
+FREQUENT = 1e-6
 
 
 @dataclass
@@ -215,8 +215,8 @@ def fit(lattice: Lattice, counts: DataFrame, texts: int, rounds: int = 2) -> Lat
 def score_texts(docs: DataFrame, train: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
     """Log10 likelihood of every text under the lattice and under a plain word model.
 
-    Both learn from ``train``.  Returns ``key``, n_tokens, n_known, train_tokens, base_score and score.
-    A text's tokens are its words and its end; a null or empty text is its end alone.
+    Both learn from ``train``.  Returns ``key``, n_tokens, n_known, train_tokens, base_score, score and mixed_score.
+    score is the sum over all segmentations into pieces; mixed_score also has whole words as edges.  A text's tokens are its words and its end; a null or empty text is its end alone.
     The word model gives a token seen c times (c + 1) / (N + 1 * (V + 1)).  The most
     frequent words are looked up in the tasks; the rest are joined to the counts, so
     that no task holds the vocabulary of the corpus.
@@ -228,7 +228,7 @@ def score_texts(docs: DataFrame, train: DataFrame, vocabulary: str, key: str = "
     floor = tokens + kinds + 1
     spared = DISCOUNT * kinds / tokens if tokens else 1.0
     lattice = fit(read_vocabulary(vocabulary), counts, texts, rounds)
-    frequent = counts.select("code", "n").orderBy(F.desc("n"), "code").limit(FREQUENT).toArrow()
+    frequent = counts.select("code", "n").where(F.col("n") >= FREQUENT * tokens).toArrow()
     codes, n = frequent["code"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(codes)
     end = math.log10(max(texts - DISCOUNT, 0) / max(tokens, 1) + spared * math.exp(lattice.end))
@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, train: DataFrame, vocabulary: str, key: str = "
 
         The first kind has no ``times``; its code only spreads the rows over the join's tasks.
         """
-        names = ["key", "row", "code", "times", "likely", "n_tokens", "n_known", "base", "score"]
+        names = ["key", "row", "code", "times", "likely", "n_tokens", "n_known", "base", "mixed", "score"]
         for block in blocks(batches, most=12 << 20):
             words = Words.of(block.column("text"), lower=True)
             kinds_here, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
@@ -253,17 +253,18 @@ def score_texts(docs: DataFrame, train: DataFrame, vocabulary: str, key: str = "
             row = block.column("row").to_numpy()
             head = [block.column("key"), block.column("row"), pa.array(mix(row.astype(np.uint64)).view(np.int64)), pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.float64()), pa.array(words.counts() + 1)]
             head += [pa.array(sums[0].astype(np.int64) + (texts > 0)), pa.array(sums[1] + math.log10((texts + 1) / floor)), pa.array(sums[2] + end)]
+            head.append(pa.array((np.bincount(words.row, likely[which], block.num_rows) + lattice.end) / math.log(10)))
             yield pa.RecordBatch.from_arrays(head, names)
             pairs = words.row[~known].astype(np.uint64) << np.uint64(32) | which[~known].astype(np.uint64)
             pairs, times = add_up(pairs, np.ones(len(pairs), np.int64))
             code = kinds_here[(pairs & np.uint64(2**32 - 1)).astype(np.int64)]
             spell = (likely + math.log(spared))[(pairs & np.uint64(2**32 - 1)).astype(np.int64)] / math.log(10)
-            none = [pa.nulls(len(pairs), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            none = [pa.nulls(len(pairs), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())]
             yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs), block.column("key").type), pa.array(row[(pairs >> np.uint64(32)).astype(np.int64)]), pa.array(code.view(np.int64)), pa.array(times), pa.array(spell), *none], names)
 
     rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    parts = rows.mapInArrow(score, f"key {kind}, row long, code long, times long, likely double, n_tokens long, n_known long, base double, score double")
+    parts = rows.mapInArrow(score, f"key {kind}, row long, code long, times long, likely double, n_tokens long, n_known long, base double, mixed double, score double")
     found = parts.join(counts.select("code", F.col("n").alias("count")), "code", "left")
     spelled_or_whole = F.when(F.col("count").isNull(), F.col("likely")).otherwise(F.log10((F.col("count") - DISCOUNT) / max(tokens, 1) + F.pow(F.lit(10.0), "likely")))
     looked_up = F.col("times") * F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(floor)))
@@ -275,7 +276,8 @@ def score_texts(docs: DataFrame, train: DataFrame, vocabulary: str, key: str = "
             F.sum(F.coalesce("n_known", F.when(F.col("count").isNotNull(), F.col("times")), F.lit(0))).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
             F.sum(F.coalesce("base", looked_up)).alias("base_score"),
-            F.sum(F.coalesce("score", F.col("times") * spelled_or_whole)).alias("score"),
+            F.max("score").alias("score"),
+            F.sum(F.coalesce("mixed", F.col("times") * spelled_or_whole)).alias("mixed_score"),
         )
         .drop("row")
     )
