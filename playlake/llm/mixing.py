@@ -3,7 +3,7 @@
 A source's weight is its share of all tokens raised to an exponent between 0 (all sources
 alike) and 1 (as they are).  The exponent is the largest that reaches the wanted entropy, or
 a larger one if a small source would then repeat too often.  Each source then goes through
-its documents in shuffled blocks, as many passes as its weight pays for, and the last pass stops at the budget.
+its documents in shuffled blocks, as many passes as its weight pays for; the blocks of the last pass share what is left of the budget.
 
 Only DataFrame functions are used.  The search for the exponent evaluates a grid of exponents at once in each round,
 so the session sees one row an exponent, however many sources there are.
@@ -20,6 +20,8 @@ from playlake.llm.storage import stored
 
 GRID = 32
 ROUNDS = 4
+#: Times that the documents of a last pass's block are gone through to fill its budget.
+FILLS = 3
 
 
 def count_tokens(text: Column) -> Column:
@@ -94,7 +96,7 @@ def mix_sources(
         "source", (weight / whole * budget / F.col("tokens")).alias("passes"), F.col("tokens").alias("source_tokens"), F.ceil(F.col("docs") / block_docs).alias("blocks")
     )
 
-    # a document's block differs from pass to pass; what is left of the last pass is spent block by block
+    # A document's block differs from pass to pass.  The last pass takes as many blocks as its budget needs and one more.
     number = F.floor(F.col("passes") + 1e-9).cast("int")
     order = F.xxhash64("key", "chance", "pass", F.lit(seed))
     drawn = (
@@ -102,17 +104,24 @@ def mix_sources(
         .withColumn("pass", F.explode(F.sequence(F.lit(0), number)))
         .withColumn("part", F.pmod(order, F.col("blocks")))
         .withColumn("left", F.when(F.col("pass") == number, (F.col("passes") - number) * F.col("source_tokens")))
-        .where("left IS NULL OR left > 0")
+        .where("left IS NULL OR (left > 0 AND part <= ceil((passes - pass) * blocks))")
         .withColumn("order", F.xxhash64("chance", "key", "pass", F.lit(seed + 1)))
     )
-    last = drawn.where("left IS NOT NULL").groupBy("source", "pass", "part").agg(F.sum("tokens").alias("block_tokens"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    spent = last.select("source", "pass", "part", F.coalesce(F.sum("block_tokens").over(before), F.lit(0)).alias("spent"))
-    inside = Window.partitionBy("source", "pass", "part").orderBy("order", "key")
+    offered = drawn.where("left IS NOT NULL").groupBy("source", "pass").agg(F.sum("tokens").alias("offered"))
+    block = Window.partitionBy("source", "pass", "part")
+    inside = block.orderBy("order", "key")
     placed = (
-        drawn.join(spent, ["source", "pass", "part"], "left")
+        drawn.join(offered, ["source", "pass"], "left")
         .withColumn("place", F.row_number().over(inside))
-        .withColumn("running", F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("left IS NULL OR spent + running <= left")
+        .withColumn("room", F.col("left") / F.greatest("offered", F.lit(1)) * F.sum("tokens").over(block))
+        .withColumn("taken", F.col("left").isNull())
     )
+    # Documents that don't fit are passed over, and those after them get what room is left.
+    for _ in range(FILLS):
+        fits = ~F.col("taken") & (F.col("tokens") <= F.col("room"))
+        running = F.sum(F.when(fits, F.col("tokens")).otherwise(0)).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+        placed = placed.withColumn("now", fits & (running <= F.col("room")))
+        used = F.sum(F.when(F.col("now"), F.col("tokens")).otherwise(0)).over(block)
+        placed = placed.withColumn("room", F.col("room") - used).withColumn("taken", F.col("taken") | F.col("now"))
+    placed = placed.where("taken")
     return placed.select(F.col("key").alias(key), F.col("given").alias(source), "tokens", "pass", F.xxhash64("source", "pass", "part", F.lit(seed)).alias("block"), "place")
