@@ -41,6 +41,8 @@ AGAINST = "version|page|pages|isbn|issn|item|order|figure|table|section|chapter|
 SPAN = "struct<kind:string,start:int,end:int,votes:array<int>,features:array<string>>"
 #: Stands on both sides of a match while a text is cut up; where a text holds it, the second takes its place.
 MARK, OTHER = "\uFFFE", "\uFFFF"
+#: Parts of a cut text whose lengths are added up together.
+CHUNK = 64
 
 
 def _digits(text: Column) -> Column:
@@ -72,31 +74,41 @@ def _features(kind: str, before: Column, match: Column, after: Column) -> list[C
 def find(text: Column, kind: str, pattern: str, needs: str, valid: Callable[[Column], Column]) -> Column:
     """Spans of ``pattern`` in a text, leftmost first and without overlap; those that fail ``valid`` are dropped.
 
-    Marks go around each match and the text is cut at the marks, so that gaps and
-    matches take turns; the lengths of the parts before give positions in code points.  A
-    match is judged at the gap after it, when the text on both sides is known.
+    Marks go around each match and the text is cut at the marks, so that gaps and matches take turns.  Positions are in
+    code points: the length of all chunks of parts before, and of the parts before within the chunk, so that the work
+    stays in proportion to the text however many matches it has.
     """
     none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match_next"), F.lit(None).cast("string").alias("match"), F.lit("").alias("before"), none.alias("found"))
-
-    def step(done: Column, part: Column) -> Column:
-        before, match, after = F.right(done["before"], F.lit(40)), done["match"], F.left(part, F.lit(8))
-        span = F.struct(
-            F.lit(kind).alias("kind"),
-            (done["at"] - F.length(match)).alias("start"),
-            done["at"].alias("end"),
-            F.array(*_votes(kind, before, match, after)).alias("votes"),
-            F.array(*_features(kind, before, match, after)).alias("features"),
-        )
-        found = F.when(match.isNotNull() & valid(match), F.concat(done["found"], F.array(span))).otherwise(done["found"])
-        end = done["at"] + F.length(part)
-        return F.when(
-            done["match_next"], F.struct(end.alias("at"), F.lit(False).alias("match_next"), part.alias("match"), done["before"].alias("before"), done["found"].alias("found"))
-        ).otherwise(F.struct(end.alias("at"), F.lit(True).alias("match_next"), F.lit(None).cast("string").alias("match"), part.alias("before"), found.alias("found")))
+    total = lambda lengths: F.aggregate(lengths, F.lit(0), lambda done, n: done + n)
+
+    def spans(parts: Column, lengths: Column, chunks: Column) -> Column:
+        def span(i: Column) -> Column:
+            before, match, after = F.right(F.get(parts, i - 1), F.lit(40)), F.get(parts, i), F.left(F.get(parts, i + 1), F.lit(8))
+            chunk = F.floor(i / CHUNK).cast("int")
+            start = F.get(chunks, chunk) + total(F.slice(lengths, chunk * CHUNK + 1, i % CHUNK))
+            return F.struct(
+                F.lit(kind).alias("kind"),
+                start.alias("start"),
+                (start + F.length(match)).alias("end"),
+                F.array(*_votes(kind, before, match, after)).alias("votes"),
+                F.array(*_features(kind, before, match, after)).alias("features"),
+            )
+
+        matches = F.filter(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda i: valid(F.get(parts, i)))
+        return F.when(F.size(parts) > 2, F.transform(matches, span)).otherwise(none)
+
+    def chunk_starts(lengths: Column) -> Column:
+        sums = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / CHUNK).cast("int")), lambda c: total(F.slice(lengths, c * CHUNK + 1, F.lit(CHUNK))))
+        return F.aggregate(sums, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
 
     marked = F.regexp_replace(F.translate(text, MARK, OTHER), F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
-    spans = F.aggregate(F.split(marked, MARK, -1), start, step)["found"]
-    return F.when(text.rlike(needs), spans).otherwise(none)
+    found = _with(F.split(marked, MARK, -1), lambda parts: _with(F.transform(parts, F.length), lambda lengths: _with(chunk_starts(lengths), lambda chunks: spans(parts, lengths, chunks))))
+    return F.when(text.rlike(needs), found).otherwise(none)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def candidates(text: Column) -> tuple[Column, Column]:

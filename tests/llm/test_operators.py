@@ -219,3 +219,17 @@ def test_mix_stays_within_budget(spark):
     assert not mix.duplicated(["doc_id", "pass"]).any() and mix["pass"].max() <= 4
     assert (mix.source == "small").mean() > 0.15
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_uses_the_budget_of_a_last_pass_beside_long_documents(spark):
+    rows = [(i, "w " * (3000 if i % 50 == 0 else 20), "only") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    half = mixing.mix_sources(docs, budget_share=0.5, block_docs=100).toPandas()
+    budget = sum(len(t.split()) for _, t, _ in rows) / 2
+    assert 0.9 * budget < half.tokens.sum() <= budget and not half.doc_id.duplicated().any()
+
+
+def test_thousands_of_addresses_in_one_text(spark):
+    text = " ".join(f"é{i} a{i}@b.example" for i in range(20_000))
+    row = personal_data.find_personal_data(table(spark, [text, "none@"])).where("doc_id = 0").first()
+    assert [text[s.start : s.end] for s in row.sure] == [f"a{i}@b.example" for i in range(20_000)]
