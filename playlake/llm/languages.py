@@ -154,6 +154,9 @@ def _labeller(model: LanguageModel, penalty: float) -> Callable[[pa.Array], tupl
         if len(words) and known:
             letters = np.concatenate(([0], np.cumsum(script > 0)))
             letters = letters[words.end] - letters[words.start]
+            # a text in scripts that the table lacks is judged by the bytes of its words
+            unlisted = np.bincount(words.row, letters, rows)[words.row] == 0
+            letters = np.where(unlisted, words.end - words.start, letters)
             used = np.bitwise_or.reduceat(script, words.start)
             scores = np.empty((len(words), known), np.float32)
             for k in range(known):
