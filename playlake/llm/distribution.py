@@ -9,6 +9,8 @@ below a minimum length are not compared at all.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,22 +23,20 @@ from pyspark.sql import functions as F
 from playlake.llm.storage import stored
 from playlake.llm.words import SPACE, Words, add_up, blocks, hash_ranges, row_sums, runs
 
-CLASSES = ["lower", "upper", "digit", "space", "sentence mark", "symbol"]
+CLASSES = ["lower", "upper", "letter without case", "digit", "space", "sentence mark", "symbol"]
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Summed counts are handed on when a task holds this many keys.
 KEYS_HELD = 2_000_000
 
 
 def _class_table() -> np.ndarray:
-    """Character class by byte; bytes of other letters count as lower case once a character, and then no more."""
-    table = np.full(256, CLASSES.index("symbol"), np.uint8)
-    table[SPACE] = CLASSES.index("space")
-    table[48:58] = CLASSES.index("digit")
-    table[65:91] = CLASSES.index("upper")
-    table[97:123] = CLASSES.index("lower")
-    table[list(b".,;:'\"?()-")] = CLASSES.index("sentence mark")
-    table[0x80:0xC0] = len(CLASSES)
-    table[0xC0:] = CLASSES.index("lower")
+    """Character class by code point, from Unicode's categories; of ASCII's punctuation only some are sentence marks."""
+    by_category = {"Ll": "lower", "Lu": "upper", "Lt": "upper", "L": "letter without case", "M": "letter without case", "N": "digit", "Z": "space", "P": "sentence mark"}
+    number = {category: CLASSES.index(name) for category, name in by_category.items()}
+    symbol = CLASSES.index("symbol")
+    table = np.fromiter((number.get(c, number.get(c[0], symbol)) for c in map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), np.uint8)
+    table[[i for i in range(128) if unicodedata.category(chr(i))[0] == "P" and chr(i) not in ".,;:'\"?()-"]] = symbol
+    table[:128][SPACE[:128]] = CLASSES.index("space")
     return table
 
 
@@ -53,7 +53,14 @@ class References:
 
 def class_counts(words: Words) -> np.ndarray:
     """Characters of each class in each row."""
-    kind = CLASS_OF[words.data[: words.offsets[-1]]]
+    data = words.data[: words.offsets[-1]]
+    kind = CLASS_OF[:256][data]
+    kind[data >= 128] = len(CLASSES)  # bytes within a character count for none; its first byte does below
+    lead = np.flatnonzero(data >= 0xC0)
+    byte = [words.data[lead + k].astype(np.int64) & 63 for k in range(4)]
+    two, three = data[lead] < 0xE0, data[lead] < 0xF0
+    point = np.where(two, (byte[0] & 31) << 6 | byte[1], np.where(three, (byte[0] & 15) << 12 | byte[1] << 6 | byte[2], (byte[0] & 7) << 18 | byte[1] << 12 | byte[2] << 6 | byte[3]))
+    kind[lead] = CLASS_OF[point]
     return np.stack([row_sums((kind == k).view(np.int8), words.offsets) for k in range(len(CLASSES))], 1)
 
 

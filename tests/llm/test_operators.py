@@ -8,6 +8,7 @@ import io
 import random
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from playlake.llm import archives, components, distribution, languages, leaks, main_text, mixing, personal_data, repeats, similar
@@ -233,3 +234,27 @@ def test_thousands_of_addresses_in_one_text(spark):
     text = " ".join(f"é{i} a{i}@b.example" for i in range(20_000))
     row = personal_data.find_personal_data(table(spark, [text, "none@"])).where("doc_id = 0").first()
     assert [text[s.start : s.end] for s in row.sure] == [f"a{i}@b.example" for i in range(20_000)]
+
+
+def test_language_in_a_script_without_a_range(spark):
+    docs = table(spark, ["the cat sat on the mat"] * 3 + ["తెలుగు భాష మాట"] * 3 + ["ភាសាខ្មែរ"] * 3, {**dict.fromkeys(range(3), "aa"), **dict.fromkeys(range(3, 6), "te"), **dict.fromkeys(range(6, 9), "km")})
+    found = {r.doc_id: (r.lang_pred, r.score > 0) for r in languages.label_languages(docs, languages.train_languages(docs)).collect()}
+    assert found == {i: (("aa", "te", "km")[i // 3], True) for i in range(9)}
+
+
+def test_character_classes_follow_unicode():
+    text = ["aÉß Я", "漢字、。", "٣4 €😀#", None, ""]
+    names = distribution.CLASSES
+    counted = distribution.class_counts(distribution.Words.of(pa.array(text)))
+    want = [{"lower": 2, "upper": 2, "space": 1}, {"letter without case": 2, "sentence mark": 2}, {"digit": 2, "space": 1, "symbol": 3}, {}, {}]
+    assert [{names[k]: int(n) for k, n in enumerate(row) if n} for row in counted] == want
+
+
+def test_text_far_from_its_language_is_dropped(spark):
+    rng = random.Random(5)
+    usual = ["the " + " the ".join(words(rng, 100)) for _ in range(40)]
+    odd = " ".join("%$" * rng.randint(1, 4) + str(k) for k in range(200))  # passes the base rules
+    docs = table(spark, [*usual, odd, "short % text"])
+    scored = {r.doc_id: r for r in distribution.score_quality(docs, distribution.learn_references(docs)).collect()}
+    assert not scored[40].kept and not scored[40].base_failed and all(scored[i].kept for i in range(40))
+    assert scored[41].class_distance is None
