@@ -28,6 +28,8 @@ SCRIPTS = [
 ]
 #: A script belongs to a language if it has this share of the language's letters.
 SCRIPT_SHARE = 0.01
+#: Bytes of text labelled at once; each takes some 50 bytes of working memory.
+LABEL_BYTES = 2 << 20
 SPAN = "struct<first_word:int,end_word:int,lang:string>"
 
 
@@ -190,7 +192,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     judge = _labeller(model, penalty)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, most=8 << 20):
+        for block in blocks(batches, most=LABEL_BYTES):
             best, share, spans = judge(block.column("text"))
             kind = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32()), ("lang", pa.string())]))
             yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(best), pa.array(share), pa.array(spans, kind)], ["key", "lang_pred", "score", "spans"])
@@ -205,7 +207,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     judge = _labeller(model, penalty)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, LABEL_BYTES):
             yield block.filter(pa.array(judge(block.column(text))[0] != "und"))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.storage import stored
-from playlake.llm.words import BLOCK_BYTES, Words, blocks
+from playlake.llm.words import Words, blocks
 
 #: Words in half a passage; passages overlap by half.
 HALF = 20
 #: Pieces of items searched for at once.
 GROUP = 256
+#: Bytes of encoded words compared with a group at once; their tables of passages by pieces are some 60 times as large.
+SEARCH_BYTES = 1 << 20
 #: Dimensions of the latent space.
 RANK = 128
 #: Each item's rarest words that always count, also when copies of the item make them frequent.
@@ -276,7 +278,7 @@ def _search(texts: DataFrame, group: pa.Table, kind: str, least_similarity: floa
     holders, begins = pairs % len(whole), np.searchsorted(pairs // len(whole), np.arange(len(telling) + 1))
     needed = 0.8 * least_paraphrased * np.bincount(holders, minlength=len(whole))
     # an item of more pieces than a group has is searched for in smaller blocks of texts
-    most = BLOCK_BYTES * GROUP // max(GROUP, len(whole))
+    most = SEARCH_BYTES * GROUP // max(GROUP, len(whole))
 
     def shared(here: Halves) -> np.ndarray:
         """Telling words that each half passage has in common with each piece."""

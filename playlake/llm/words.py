@@ -30,6 +30,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = BL
             until = max(until, at + 1)
             yield batch.slice(at, until - at)
             at = until
+    pa.default_memory_pool().release_unused()  # workers stay for later tasks
 
 
 def text_bytes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
