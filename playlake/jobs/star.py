@@ -24,7 +24,7 @@ from playlake.plans import star
 from playlake.schemas import CATALOG_FIELDS, LAKE_TIME_ZONE
 from playlake.session import work_dir
 from playlake.sources import inputs
-from playlake.sources.sinks import write_parquet, write_partitioned
+from playlake.sources.sinks import read_small_files, write_parquet, write_partitioned
 
 # ------------------------------------------------------------------ songs
 
@@ -59,7 +59,7 @@ def songs_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs dataset written as Parquet partitioned by year and artist_id; returns what reads back."""
     path = work_dir(spark, "songs_lake")
     write_partitioned(star.songs_lake(inputs.catalog_songs(spark, data_dir)), path, ["year", "artist_id"], method="range")
-    return spark.read.schema(SONGS_LAKE_SCHEMA).parquet(path).select("song_id", "title", "artist_id", "year", "duration")
+    return read_small_files(spark, path, SONGS_LAKE_SCHEMA).select("song_id", "title", "artist_id", "year", "duration")
 
 
 # ------------------------------------------------------------------ artists

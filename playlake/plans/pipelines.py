@@ -20,7 +20,7 @@ from playlake.plans import serving, star
 from playlake.plans.incremental import parse_log_lines, store_valid
 from playlake.schemas import EXTRACT_COLUMNS, LOG_POSITION, STAR_NOT_NULL, STAR_PRIMARY_KEYS
 from playlake.sources.csv_files import read_event_csv, read_quoted_csv, write_quoted_csv
-from playlake.sources.sinks import read_keyed, write_parquet, write_partitioned
+from playlake.sources.sinks import read_keyed, read_small_files, write_parquet, write_partitioned
 from playlake.sources.text_files import numbered_lines, read_catalog_json
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,8 @@ def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: st
     write_partitioned(star.time_lake(events), f"{out}/time", ["year", "month"])
     write_partitioned(star.songplays_lake(events, catalog), f"{out}/songplays", ["year", "month"])
     write_parquet(star.merged_files(events), f"{out}/merged_files")
-    stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("songs", "artists", "users", "time", "songplays")}
+    stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("artists", "users", "time", "songplays")}
+    stored = {"songs": read_small_files(spark, f"{out}/songs")} | stored
     _publish(spark, database, out, stored)
     return table_counts(stored)
 
@@ -157,11 +158,12 @@ def run_serving(spark: SparkSession, csv_events: DataFrame, out: str, num_bucket
 def read_files(spark: SparkSession, song_root: str, log_root: str, out: str, glob: str = "*.json") -> tuple[DataFrame, DataFrame]:
     """Catalog records and log events from trees of raw files, for one load into ``out``.
 
-    Log lines that are not one complete JSON object are rejected and counted (see :func:`store_valid`); the valid
-    ones are parsed once and kept in ``out`` as log_events.  A malformed catalog record fails the load.
+    Log lines that are not one complete JSON object are rejected and counted (see :func:`store_valid`).  A malformed
+    catalog record fails the load.  Files are read and parsed once; ``out`` keeps the records as catalog_songs and log_events.
     """
     store_valid(parse_log_lines(numbered_lines(spark, log_root, glob)), f"{out}/log_events")
-    return read_catalog_json(spark, song_root, glob), spark.read.parquet(f"{out}/log_events")
+    write_parquet(read_catalog_json(spark, song_root, glob), f"{out}/catalog_songs")
+    return spark.read.parquet(f"{out}/catalog_songs"), spark.read.parquet(f"{out}/log_events")
 
 
 def run_upsert_from_files(spark: SparkSession, song_root: str, log_root: str, out: str, glob: str = "*.json") -> DataFrame:

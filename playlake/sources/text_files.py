@@ -7,6 +7,9 @@ usual, each row's position inside its split is derived from the row id, and
 the lines of earlier splits of the same file are added as an offset.  The
 offsets come from a table with one row per split (about one per 128 MB of
 input), keyed by a hash of the path; adaptive execution chooses the join by its measured size.
+
+Small files are read whole: a catalog has a file for each song, and the
+line-based reader takes much longer to open a file than to read it.
 """
 
 from __future__ import annotations
@@ -52,10 +55,25 @@ def number_rows(positioned: DataFrame, first: int = 1, col: str = "line_no") ->
     )
 
 
+#: Files of up to so many bytes are read whole.
+WHOLE_BYTES = 1 << 16
+
+
 def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every line of the files matching ``glob`` below ``root``: source_file, line_no (1-based), value."""
-    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
-    return number_rows(_positioned(text))
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    size = F.col("_metadata.file_size")
+    return _lines_of_whole_files(reader.format("binaryFile").load(root).where(size <= WHOLE_BYTES)).unionByName(
+        number_rows(_positioned(reader.format("text").load(root).where(size > WHOLE_BYTES))))
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """The numbered lines of binary files, cut where Spark's text reader cuts them."""
+    text = F.regexp_replace(F.col("content").cast("string"), "^\\uFEFF|(\\r\\n|\\r|\\n)\\z", "")
+    lines = files.where(F.length("content") > 0).select(
+        F.col("_metadata.file_path").alias("source_file"), F.posexplode(F.split(text, "\\r\\n|\\r|\\n")).alias("_at", "value"))
+    few = lines.coalesce(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return few.select("source_file", (F.col("_at") + 1).alias("line_no"), "value")
 
 
 def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
