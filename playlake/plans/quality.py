@@ -2,69 +2,51 @@
 
 Redelivered copies (rows sharing source_file and line_no) are collapsed by an
 aggregation on that position, which reduces a large group of copies on the map
-side.  Neighbouring lines are compared through an equi-join on
-(source_file, line_no) against the same rows shifted by one line, never through
-a window over a whole file, so one very large file is still spread over many
-tasks.
+side.  Neighbouring lines are compared within blocks of a file's lines, never
+through a window over a whole file, so one very large file is still spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import epoch_ms_to_timestamp
 from playlake.operators.keyed import check_constraints
 from playlake.plans import star
 from playlake.schemas import LOG_FIELDS, STAR_NOT_NULL, STAR_PRIMARY_KEYS
-from playlake.session import checkpointed
 
 
-def _fingerprints(fields) -> list:
-    """Two independently seeded 64-bit hashes of the row's fields (NULLs included)."""
-    return [F.xxhash64(F.lit(seed), *fields).alias(f"_fp{seed}") for seed in (1, 2)]
+def _fingerprint(events: DataFrame) -> Column:
+    """SHA-256 of a row's log fields, NULLs included; -0.0 counts as 0.0, as where numbers are compared."""
+    types = dict(events.dtypes)
+    fields = [(F.col(f) + F.lit(0.0)).alias(f) if types[f] == "double" else F.col(f) for f in LOG_FIELDS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
+#: Lines of a file that are compared together.
+BLOCK_LINES = 4096
 
 
 def duplicate_events_report(events: DataFrame) -> DataFrame:
     """Per log file: rows, distinct lines, redelivered rows, and lines repeating the previous line.
 
-    Lines are compared through narrow 128-bit fingerprints first: one
-    aggregation on (file, line, fingerprint) collapses copies and counts them,
-    and a line whose fingerprint equals that of the line before it becomes a
-    candidate.  Equal rows always have equal fingerprints, so every repeat is a
-    candidate; candidates are then checked on the full fields, so the count is
-    exact.  Whole rows are read once more, for that check only.  The narrow
-    per-line table and the few candidate rows are each checkpointed, because
-    several branches read them.
+    Rows are compared by their SHA-256, so whole rows are read once and never
+    shuffled.  A block of a file's lines, with the last line of the block before,
+    collapses copies, counts them and finds lines equal to the line before.
     """
-    fields = [F.col(f) for f in LOG_FIELDS]
-    lines = checkpointed(events.select("source_file", "line_no", *_fingerprints(fields)).groupBy(
-        "source_file", "line_no", "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies")))
-    prev = lines.select(F.col("source_file").alias("_pf"), (F.col("line_no") + 1).alias("_pl"),
-                        F.col("_fp1").alias("_q1"), F.col("_fp2").alias("_q2"))
-    candidates = lines.join(
-        prev, (lines.source_file == prev._pf) & (lines.line_no == prev._pl)
-        & (lines._fp1 == prev._q1) & (lines._fp2 == prev._q2), "left_semi",
-    ).where(F.col("line_no") > 1).select("source_file", "line_no")
-    # Exact check on the full fields of each candidate line and of the line before it.
-    keys = candidates.select("source_file", "line_no", F.explode(F.array(F.lit(0), F.lit(1))).alias("_back"))
-    wanted = keys.select("source_file", (F.col("line_no") - F.col("_back")).alias("line_no"), "_back")
-    wide = checkpointed(events.select("source_file", "line_no", F.struct(*fields).alias("_row")).join(
-        wanted, ["source_file", "line_no"]).distinct())
-    cur = wide.where(F.col("_back") == 0)
-    before = wide.where(F.col("_back") == 1).select(
-        F.col("source_file").alias("_bf"), (F.col("line_no") + 1).alias("_bl"), F.col("_row").alias("_brow"))
-    retries = (
-        cur.join(before, (cur.source_file == before._bf) & (cur.line_no == before._bl) & (cur._row == before._brow),
-                 "left_semi")
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("retries"))
-    )
-    per_file = lines.groupBy("source_file").agg(
-        F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("lines"))
-    return per_file.join(retries, "source_file", "left").select(
-        "source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("redelivered"),
-        F.coalesce("retries", F.lit(0)).cast("long").alias("retries"),
-    )
+    block = F.expr(f"line_no div {BLOCK_LINES}")
+    blocks_of_line = F.when((F.col("line_no") + 1) % BLOCK_LINES == 0, F.array(block, block + 1)).otherwise(F.array(block))
+    lines = events.select("source_file", "line_no", _fingerprint(events).alias("_row"), F.explode(blocks_of_line).alias("_block")).repartition(
+        "source_file", "_block").groupBy("source_file", "_block", "line_no", "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    same = Window.partitionBy("source_file", "_block", "_row").orderBy("line_no")
+    own = lines.withColumn("_repeats", F.lag("line_no").over(same) == F.col("line_no") - 1).where(block.eqNullSafe(F.col("_block")))
+    return own.groupBy("source_file", "_block").agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_repeats") & (F.col("line_no") > 1)).alias("retries"),
+    ).groupBy("source_file").agg(
+        F.sum("rows").alias("rows"), F.sum("lines").alias("lines"), F.sum("retries").alias("retries"),
+    ).select("source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("redelivered"), "retries")
 
 
 def file_date(source_file) -> F.Column:
