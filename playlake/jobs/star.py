@@ -59,7 +59,7 @@ def songs_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs dataset written as Parquet partitioned by year and artist_id; returns what reads back."""
     path = work_dir(spark, "songs_lake")
     write_partitioned(star.songs_lake(inputs.catalog_songs(spark, data_dir)), path, ["year", "artist_id"], method="range")
-    return read_small_files(spark, path, SONGS_LAKE_SCHEMA).select("song_id", "title", "artist_id", "year", "duration")
+    return read_small_files(spark, path, SONGS_LAKE_SCHEMA, ["year", "artist_id"]).select("song_id", "title", "artist_id", "year", "duration")
 
 
 # ------------------------------------------------------------------ artists

@@ -1,8 +1,8 @@
 """Datasets of very many small files: a folder or a file for each value of a column, most with a row or two.
 
 On a local or mounted disk, Hadoop starts a ``chmod`` process for each file, checksum and folder that it makes, which
-takes many times as long as writing a small file.  There, tasks write the files themselves; on every other file system
-Spark's writer does it.  Either way Spark's readers find the same rows.
+takes many times as long as writing a small file, and Spark's readers take several milliseconds to open one.  There, tasks
+write and read the files themselves; on every other file system Spark does it.  Either way Spark's readers find the same rows.
 
 The functions travel to the executors with the tasks that call them.
 """
@@ -20,12 +20,18 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+#: Tasks hand small files on together, in batches of about so many bytes.
+BATCH_BYTES = 1 << 22
+
 
 def mounted_folder(path: str) -> str | None:
     """The plain path of an existing folder on a local or mounted disk; None for other file systems."""
@@ -113,3 +119,57 @@ def write_text_files(rows: DataFrame, path: str, by: str) -> None:
         rows.write.mode("append").partitionBy(by).text(path)
         return
     _write_files(rows, root, [by], lambda key, task: ("", f"{folder_name(by, key[0])}.txt"), TextFile)
+
+
+def _visible(folder: str) -> Iterator[os.DirEntry]:
+    """What a folder holds, without the names that Spark's readers skip."""
+    with os.scandir(folder) as entries:
+        yield from (e for e in entries if e.name[0] != "." and (e.name[0] != "_" or "=" in e.name))
+
+
+def _listed(folders: DataFrame, found: Callable[[str], Iterator[tuple]], schema: str) -> DataFrame:
+    """What ``found`` lists for each folder, dealt over as many tasks as the session has shuffle partitions."""
+    names = T.StructType.fromDDL(schema).names
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                rows = []
+                for row in found(folder):
+                    rows.append(row)
+                    if len(rows) == 10_000:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
+                        rows = []
+                if rows:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
+
+    n = int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return folders.mapInArrow(walk, schema).repartition(n, names[0])
+
+
+def read_folders(spark: SparkSession, root: str, schema: T.StructType, by: Sequence[str]) -> DataFrame:
+    """The rows of a Parquet dataset partitioned by ``by`` in the mounted folder ``root``."""
+    folders = spark.createDataFrame([(root,)], "folder string")
+    for _ in by:
+        folders = _listed(folders, lambda folder: ((e.path,) for e in _visible(folder) if e.is_dir()), "folder string")
+    stored = T.StructType([f for f in schema if f.name not in by])
+    types = to_arrow_schema(stored)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for folder in (f for batch in batches for f in batch.column(0).to_pylist()):
+            values = [unquote(part.partition("=")[2]) for part in folder.split("/")[-len(by):]]
+            for file in _visible(folder):
+                for rows in pq.ParquetFile(file.path).iter_batches(columns=types.names, use_threads=False):
+                    keys = [pa.array([None if v == NULL_FOLDER else v] * rows.num_rows, pa.string()) for v in values]
+                    columns = [rows.column(f.name).cast(f.type) for f in types]
+                    held.append(pa.RecordBatch.from_arrays(columns + keys, [*types.names, *by]))
+                    size += rows.nbytes
+                    if size >= BATCH_BYTES or len(held) == 10_000:
+                        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                        held, size = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    texts = T.StructType([*stored, *[T.StructField(c, T.StringType()) for c in by]])
+    return folders.mapInArrow(read, texts).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])

@@ -20,6 +20,15 @@ def test_folders_hold_one_file_and_read_back_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
 
 
+def test_tasks_read_partitioned_files_themselves(spark, scratch):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    write_partitioned(rows, f"{scratch}/songs", ["year", "artist_id"], method="range", num_partitions=2)
+    back = read_small_files(spark, f"{scratch}/songs", rows.schema, ["year", "artist_id"])
+    assert back.schema == rows.schema
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
+    assert not back.inputFiles()  # Spark's reader, which takes milliseconds a file, is not in the plan
+
+
 def test_folders_are_named_as_spark_names_them(spark, scratch):
     rows = spark.createDataFrame(ROWS, SCHEMA).coalesce(1)
     rows.write.partitionBy("year", "artist_id").parquet(f"{scratch}/theirs")
