@@ -122,14 +122,15 @@ def run_lake(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: st
     The dataset ``merged_files`` beside them tells later merges which log lines are in.  With ``database``, the
     datasets are published there.
     """
-    write_partitioned(star.songs_lake(catalog), f"{out}/songs", ["year", "artist_id"], method="range")
+    songs = star.songs_lake(catalog)
+    write_partitioned(songs, f"{out}/songs", ["year", "artist_id"], method="range")
     write_parquet(star.artists_lake(catalog), f"{out}/artists")
     write_parquet(star.users_lake(events), f"{out}/users")
     write_partitioned(star.time_lake(events), f"{out}/time", ["year", "month"])
     write_partitioned(star.songplays_lake(events, catalog), f"{out}/songplays", ["year", "month"])
     write_parquet(star.merged_files(events), f"{out}/merged_files")
     stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("artists", "users", "time", "songplays")}
-    stored = {"songs": read_small_files(spark, f"{out}/songs")} | stored
+    stored = {"songs": read_small_files(spark, f"{out}/songs", songs.schema, ["year", "artist_id"])} | stored
     _publish(spark, database, out, stored)
     return table_counts(stored)
 
