@@ -14,8 +14,9 @@ import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from fnmatch import fnmatchcase
 from itertools import groupby
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -173,3 +174,46 @@ def read_folders(spark: SparkSession, root: str, schema: T.StructType, by: Seque
 
     texts = T.StructType([*stored, *[T.StructField(c, T.StringType()) for c in by]])
     return folders.mapInArrow(read, texts).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def file_uri(path: str) -> str:
+    """The name that Spark's readers give to a file on a mounted disk."""
+    unsafe = r"[\x00-\x20\"#%<>?\[\\\]^`{|}\x7f-\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+    return "file:" + re.sub(unsafe, lambda m: quote(m[0]), os.path.abspath(path))
+
+
+def list_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Path and size of every file below the mounted folder ``root`` whose name matches ``glob`` (``*`` and ``?`` only)."""
+
+    def files(folder: str) -> Iterator[tuple]:
+        below = [folder]
+        while below:
+            for e in _visible(below.pop()):
+                if e.is_dir():
+                    below.append(e.path)
+                elif fnmatchcase(e.name, glob):
+                    yield e.path, e.stat().st_size
+
+    return _listed(spark.createDataFrame([(root,)], "folder string"), files, "path string, size long")
+
+
+def read_whole_files(files: DataFrame) -> DataFrame:
+    """source_file and content of each file of :func:`list_files`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, contents, size = [], [], 0
+
+        def together() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(contents, pa.binary())], ["source_file", "content"])
+
+        for path in (p for batch in batches for p in batch.column("path").to_pylist()):
+            with open(path, "rb") as file:
+                contents.append(file.read())
+            names.append(file_uri(path))
+            size += len(contents[-1])
+            if size >= BATCH_BYTES or len(names) == 10_000:
+                yield together()
+                names, contents, size = [], [], 0
+        yield together()
+
+    return files.mapInArrow(read, "source_file string, content binary")

@@ -14,12 +14,15 @@ line-based reader takes much longer to open a file than to read it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.schemas import CATALOG_RECORD_SCHEMA, LOG_EVENT_SCHEMA
 from playlake.sources.json_files import is_json_object
+from playlake.sources.small_files import list_files, mounted_folder, read_whole_files
 
 
 def _positioned(df: DataFrame) -> DataFrame:
@@ -63,17 +66,23 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame
     """Every line of the files matching ``glob`` below ``root``: source_file, line_no (1-based), value."""
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     size = F.col("_metadata.file_size")
-    return _lines_of_whole_files(reader.format("binaryFile").load(root).where(size <= WHOLE_BYTES)).unionByName(
-        number_rows(_positioned(reader.format("text").load(root).where(size > WHOLE_BYTES))))
+    folder = None if re.search(r"[\[\]{}\\^]", glob) else mounted_folder(root)
+    if folder is None:
+        whole = reader.format("binaryFile").load(root).where(size <= WHOLE_BYTES).select(F.col("_metadata.file_path").alias("source_file"), "content")
+        few = _lines_of_whole_files(whole).coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    else:
+        files = list_files(spark, folder, glob)
+        few = _lines_of_whole_files(read_whole_files(files.where(F.col("size") <= WHOLE_BYTES)))
+        if files.where(F.col("size") > WHOLE_BYTES).isEmpty():
+            return few
+    return few.unionByName(number_rows(_positioned(reader.format("text").load(root).where(size > WHOLE_BYTES))))
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    """The numbered lines of binary files, cut where Spark's text reader cuts them."""
+    """The numbered lines of files (source_file, content), cut where Spark's text reader cuts them."""
     text = F.regexp_replace(F.col("content").cast("string"), "^\\uFEFF|(\\r\\n|\\r|\\n)\\z", "")
-    lines = files.where(F.length("content") > 0).select(
-        F.col("_metadata.file_path").alias("source_file"), F.posexplode(F.split(text, "\\r\\n|\\r|\\n")).alias("_at", "value"))
-    few = lines.coalesce(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return few.select("source_file", (F.col("_at") + 1).alias("line_no"), "value")
+    lines = files.where(F.length("content") > 0).select("source_file", F.posexplode(F.split(text, "\\r\\n|\\r|\\n")).alias("_at", "value"))
+    return lines.select("source_file", (F.col("_at") + 1).alias("line_no"), "value")
 
 
 def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:

@@ -67,6 +67,18 @@ def test_lines_of_small_and_large_files_are_numbered_alike(spark, scratch):
     assert found == {"large.txt": dict(enumerate(long, 1)), "small.txt": {1: "one", 2: "", 3: "two", 4: "three", 5: ""}, "open.txt": {1: "end"}}
 
 
+def test_small_files_keep_the_names_that_spark_gives_them(spark, scratch):
+    os.makedirs(f"{scratch}/in/a=b %2F/_x=1")
+    os.makedirs(f"{scratch}/in/_hidden")
+    for name in ["a=b %2F/é +&;,'(~)!@$.txt", "a=b %2F/_x=1/q#%\u00a0^|`.txt", "top.txt", "top.csv", ".dot.txt", "_low.txt", "_hidden/c.txt"]:
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write("line")
+    theirs = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(f"{scratch}/in").select("_metadata.file_path")
+    lines = text_files.numbered_lines(spark, f"{scratch}/in", "*.txt")
+    assert sorted(r.source_file for r in lines.collect()) == sorted(r.file_path for r in theirs.collect())
+    assert not lines.inputFiles()
+
+
 def test_a_load_opens_catalog_files_once(spark, scratch):
     record = '{"song_id": "S1", "title": "t", "artist_id": "A1", "year": 0, "duration": 1.5}'
     small_files.write_text_files(spark.createDataFrame([("a/1.json", record)], "source_file string, value string"), f"{scratch}/songs", "source_file")
