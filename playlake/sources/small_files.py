@@ -119,7 +119,13 @@ def write_text_files(rows: DataFrame, path: str, by: str) -> None:
     if root is None:
         rows.write.mode("append").partitionBy(by).text(path)
         return
-    _write_files(rows, root, [by], lambda key, task: ("", f"{folder_name(by, key[0])}.txt"), TextFile)
+
+    def place(key: tuple, task: int) -> tuple[str, str]:
+        # Files keep their folders, since tasks wait for each other to add a file to the same one.
+        folder, _, name = re.sub("%2F(?=[^%._])", "/", folder_name(by, key[0])).rpartition("/")
+        return folder, f"{name}.txt"
+
+    _write_files(rows, root, [by], place, TextFile)
 
 
 def _visible(folder: str) -> Iterator[os.DirEntry]:

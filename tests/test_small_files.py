@@ -79,6 +79,18 @@ def test_small_files_keep_the_names_that_spark_gives_them(spark, scratch):
     assert not lines.inputFiles()
 
 
+def test_text_files_keep_their_folders_and_order(spark, scratch):
+    names = ["../up.json", "a//b.json", "a/.b.json", "a/b.json", "a/b/c.json", "b%2Fc.json", "b/c.json"]
+    rows = spark.createDataFrame([(n, n) for n in names], "source_file string, value string").coalesce(1)
+    small_files.write_text_files(rows, f"{scratch}/out", "source_file")
+    lines = text_files.numbered_lines(spark, f"{scratch}/out", "*.txt").orderBy("source_file").collect()
+    assert sorted(r.value for r in lines) == sorted(names)
+    plain = ["a/b.json", "a/b/c.json", "b/c.json"]
+    assert [r.value for r in lines if r.value in plain] == plain
+    assert os.path.isfile(f"{scratch}/out/source_file=a/b/c.json.txt")
+    assert os.listdir(scratch) == ["out"]
+
+
 def test_a_load_opens_catalog_files_once(spark, scratch):
     record = '{"song_id": "S1", "title": "t", "artist_id": "A1", "year": 0, "duration": 1.5}'
     small_files.write_text_files(spark.createDataFrame([("a/1.json", record)], "source_file string, value string"), f"{scratch}/songs", "source_file")
