@@ -18,15 +18,23 @@ from playlake.operators.joins import match_keys
 from playlake.plans import star
 from playlake.schemas import LOG_POSITION
 
+DAY_MS = 86_400_000
+
+#: Tasks that drop redelivered rows, for each shuffle partition of the session.
+DEDUPLICATION_TASKS = 4
+
 
 def _one_per_position(events: DataFrame, cols) -> DataFrame:
     """Rows that repeat a (source_file, line_no) are redelivered copies; keep one.
 
     Copies are identical, so a DISTINCT over the position and the needed
     columns keeps one of each; it groups on the columns themselves and so runs
-    as a hash aggregation, partially before the shuffle.
+    as a hash aggregation.  Rows are dealt by blocks of a file's lines into more
+    tasks than usual, since each task holds all its rows.
     """
-    return events.select(*LOG_POSITION, *[c for c in cols if c not in LOG_POSITION]).distinct()
+    n = DEDUPLICATION_TASKS * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = events.select(*LOG_POSITION, *[c for c in cols if c not in LOG_POSITION], F.shiftright("line_no", 12).alias("_block"))
+    return rows.repartition(n, "source_file", "_block").distinct().drop("_block")
 
 
 def _is_play():
@@ -233,19 +241,22 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def user_listening_summary(events: DataFrame) -> DataFrame:
     """Per user: plays, sessions, first and last play time, and the level of the latest event."""
-    rows = filter_logged_in_user(_one_per_position(events, ["userId", "page", "ts", "level", "sessionId"]))
-    play_ts = F.when(_is_play(), F.col("ts"))
-    base = rows.groupBy("userId").agg(
-        F.count_if(_is_play()).alias("plays"),
-        F.min(play_ts).alias("_first"),
-        F.max(play_ts).alias("_last"),
-        F.max_by("level", F.when(F.col("ts").isNotNull(), F.struct("ts", *LOG_POSITION))).alias("latest_level"),
-    )
-    sessions = rows.select("userId", "sessionId").distinct().groupBy("userId").agg(F.count(F.lit(1)).alias("sessions"))
-    return base.join(sessions, "userId").select(
-        F.col("userId").alias("user_id"), "plays", "sessions",
-        epoch_ms_to_timestamp("_first").alias("first_play"), epoch_ms_to_timestamp("_last").alias("last_play"),
-        "latest_level",
+    plays = events.select("*", _is_play().alias("play"))
+    rows = filter_logged_in_user(_one_per_position(plays, ["userId", "play", "ts", "level", "sessionId"]))
+    play_ts = F.when(F.col("play"), F.col("ts"))
+    # Whole numbers are aggregated without sorting the rows: time of day and line make up one.
+    in_day = F.shiftleft(F.pmod("ts", F.lit(DAY_MS)), 31) + F.col("line_no")
+    parts = rows.groupBy("userId", "sessionId", "source_file", "level", F.floor(F.col("ts") / DAY_MS).alias("day")).agg(
+        F.count_if("play").alias("plays"), F.min(play_ts).alias("first"), F.max(play_ts).alias("last"), F.max(in_day).alias("latest"))
+    latest = F.when(F.col("day").isNotNull(), F.struct("day", F.shiftright("latest", 31).alias("time"), "source_file", "latest", "level"))
+    sessions = parts.groupBy("userId", "sessionId").agg(
+        F.sum("plays").alias("plays"), F.min("first").alias("first"), F.max("last").alias("last"), F.max(latest).alias("latest"))
+    return sessions.groupBy(F.col("userId").alias("user_id")).agg(
+        F.sum("plays").alias("plays"),
+        F.count(F.lit(1)).alias("sessions"),
+        epoch_ms_to_timestamp(F.min("first")).alias("first_play"),
+        epoch_ms_to_timestamp(F.max("last")).alias("last_play"),
+        F.max("latest")["level"].alias("latest_level"),
     )
 
 
