@@ -28,8 +28,9 @@ SCRIPTS = [
 ]
 #: A script belongs to a language if it has this share of the language's letters.
 SCRIPT_SHARE = 0.01
-#: Bytes of text labelled at once; each takes some 50 bytes of working memory.
+#: Bytes of text labelled and learned from at once; each takes some 50 bytes of working memory.
 LABEL_BYTES = 2 << 20
+LEARN_BYTES = 1 << 19
 SPAN = "struct<first_word:int,end_word:int,lang:string>"
 
 
@@ -79,7 +80,7 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
-        for block in blocks(batches):
+        for block in blocks(batches, most=LEARN_BYTES):
             names = np.array(block.column("lang").to_pylist(), object)
             words = Words.of(block.column("text"), lower=True)
             feature, script = _features(words)
