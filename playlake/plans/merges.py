@@ -86,7 +86,7 @@ def merge_lake(spark: SparkSession, store: str, events: DataFrame, catalog: Data
     work = work_dir(spark, "lake_merge")
     write_parquet(before, f"{work}/before")
 
-    write_parquet(star.songplays_lake_rows(events, catalog), f"{work}/facts")
+    write_parquet(star.songplays_lake_rows(events, catalog).distinct(), f"{work}/facts")
     facts = spark.read.parquet(f"{work}/facts")
     content = ["utc_second", *star.LAKE_FACT]
     near = _in_months(stored["songplays"], facts)

@@ -60,8 +60,19 @@ class TextFile:
         self.file.close()
 
 
-def parquet_file(path: str, schema: pa.Schema) -> pq.ParquetWriter:
-    return pq.ParquetWriter(path, schema, store_schema=False)
+class ParquetFile:
+    """Rows of a Parquet file.  It is opened directly, which takes less time than to look for the file system of its path."""
+
+    def __init__(self, path: str, schema: pa.Schema) -> None:
+        self.file = pa.OSFile(path, "wb")
+        self.writer = pq.ParquetWriter(self.file, schema, store_schema=False)
+
+    def write_batch(self, rows: pa.RecordBatch) -> None:
+        self.writer.write_batch(rows)
+
+    def close(self) -> None:
+        self.writer.close()
+        self.file.close()
 
 
 def _write_files(rows: DataFrame, root: str, by: Sequence[str], place: Callable[[tuple, int], tuple[str, str]], opened: Callable) -> None:
@@ -106,7 +117,7 @@ def write_folders(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     if root is None:
         rows.write.mode("append").partitionBy(*by).parquet(path)
         return
-    _write_files(rows, root, by, lambda key, task: ("/".join(map(folder_name, by, key)), f"part-{task:05d}.parquet"), parquet_file)
+    _write_files(rows, root, by, lambda key, task: ("/".join(map(folder_name, by, key)), f"part-{task:05d}.parquet"), ParquetFile)
 
 
 def write_text_files(rows: DataFrame, path: str, by: str) -> None:

@@ -92,6 +92,14 @@ def test_content_ids_survive_another_partitioning(spark):
     assert first.select("n").distinct().count() == 5000
 
 
+def test_repeated_rows_share_a_content_id_and_move_once(spark):
+    df = spark.range(3000).selectExpr("CAST(id % 1000 AS STRING) AS name", "IF(id % 2 = 0, NULL, 'x') AS place")
+    ids = content_ids(df, F.lit(1), ["name", "place"], "n")
+    assert _same(ids.drop("n"), df.distinct())
+    assert ids.select("n").distinct().count() == 1000
+    assert ids._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_content_ids_keep_clear_of_stored_ones(spark):
     df = spark.createDataFrame([("a",)], "name string")
     taken = content_ids(df, F.lit(1), ["name"], "n")
