@@ -69,12 +69,13 @@ def lookup_first_match(plays: DataFrame, songs: DataFrame, artists: DataFrame,
     artist and round(length) = the song's whole-second duration.  Exactly one
     output row per input play; both ids NULL without a match.  Hot songs are
     looked for in ``hot_from``: the same plays before costly steps, if any.
+    Plays are many and wide, songs few: the songs are hashed, no play is sorted.
     """
     keys = match_keys(songs, artists)
     play_keys = [F.col("song"), F.col("artist"), round_seconds("length")]
     lookup_keys = [F.col("_m_title"), F.col("_m_name"), F.col("_m_duration")]
     hot = hot_keys(plays if hot_from is None else hot_from, play_keys, sample_fraction)
-    joined = salted_join(plays, keys, play_keys, lookup_keys, "left", list(salt_by), hot)
+    joined = salted_join(plays, keys, play_keys, lookup_keys, "left", list(salt_by), hot, hashed=True)
     return joined.drop("_m_title", "_m_name", "_m_duration")
 
 

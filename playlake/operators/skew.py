@@ -81,12 +81,17 @@ def salted_join(
     salt_by: Sequence[str],
     hot: list[tuple[tuple, float]],
     partitions: int | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``large`` to ``small`` on pairwise-equal keys, splitting the ``hot`` keys over several tasks.
 
     ``how`` is 'inner' or 'left' (``large`` on the left).  ``salt_by`` names
     columns of ``large`` that spread the rows of one key (for example the
     row's file and line).  Output columns are those of both inputs.
+
+    With ``hashed``, each task keeps its share of ``small`` in a hash table and
+    streams ``large`` past it, where Spark would otherwise sort both.  That is
+    for a ``small`` with few rows per key, whose share fits in a task's memory.
     """
     spark = large.sparkSession
     cond_plain = None
@@ -94,7 +99,7 @@ def salted_join(
         c = lk == sk
         cond_plain = c if cond_plain is None else cond_plain & c
     if not hot and how == "inner":
-        return large.join(small, cond_plain, how)
+        return large.join(small.hint("shuffle_hash") if hashed else small, cond_plain, how)
 
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_types = [f.dataType for f in large.select(*[k.alias(f"_k{i}") for i, k in enumerate(large_keys)]).schema]
@@ -122,4 +127,4 @@ def salted_join(
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt_r"),
     )
     cond = cond_plain & (F.col("_salt_l") == F.col("_salt_r"))
-    return big.join(lookup, cond, how).drop("_salt_l", "_salt_r")
+    return big.join(lookup.hint("shuffle_hash") if hashed else lookup, cond, how).drop("_salt_l", "_salt_r")

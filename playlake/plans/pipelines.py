@@ -11,6 +11,8 @@ warehouse time table reads the stored facts), as the loads they model do.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,19 +55,33 @@ def _publish(spark: SparkSession, database: str | None, out: str, names) -> None
         publish(spark, database, name, f"{out}/{name}")
 
 
+def _at_once(*steps: Callable[[], object]) -> None:
+    """Run steps that don't need each other at the same time: while one has few tasks left, the others use the free cores.
+
+    All have ended when this returns or raises what the first failed step raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
+
+
 def run_upsert(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str,
                database: str | None = None) -> DataFrame:
-    """Load the star with keyed upserts: catalog tables first, then users, time and every play.
+    """Load the star with keyed upserts: songs, artists and users first, then time and every play.
 
     Fails with :class:`ConstraintViolation` when a stored table breaks its key or
     not-null constraints; otherwise, with ``database``, publishes the tables there.
     """
-    write_parquet(star.songs_upsert(catalog), f"{out}/songs")
-    write_parquet(star.artists_upsert(catalog), f"{out}/artists")
+    _at_once(
+        lambda: write_parquet(star.songs_upsert(catalog), f"{out}/songs"),
+        lambda: write_parquet(star.artists_upsert(catalog), f"{out}/artists"),
+        lambda: write_parquet(star.users_upsert(events), f"{out}/users"),
+    )
     songs, artists = spark.read.parquet(f"{out}/songs"), spark.read.parquet(f"{out}/artists")
-    write_parquet(star.users_upsert(events), f"{out}/users")
-    write_parquet(star.time_upsert(events), f"{out}/time")
-    write_parquet(star.songplays_upsert(events, songs=songs, artists=artists), f"{out}/songplays")
+    _at_once(
+        lambda: write_parquet(star.songplays_upsert(events, songs=songs, artists=artists), f"{out}/songplays"),
+        lambda: write_parquet(star.time_upsert(events), f"{out}/time"),
+    )
     stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("songs", "artists", "users", "time", "songplays")}
     bad = _violations(check_constraints(stored, STAR_PRIMARY_KEYS, UPSERT_NOT_NULL))
     if bad:

@@ -200,19 +200,21 @@ def songplays_upsert(events: DataFrame, catalog: DataFrame | None = None, first_
 
     The id order uses play columns only and the lookup keeps exactly one row
     per play, so the plays are numbered first and looked up afterwards: the
-    numbering materialises only the plays, and the join runs once.
+    numbering materialises only the plays, and the join runs once.  What only
+    the order needs does not move on to the lookup.
     """
     if songs is None or artists is None:
         songs, artists = songs_upsert(catalog), artists_upsert(catalog)
     start = epoch_ms_to_timestamp("ts")
     raw = filter_plays(events)
     plays = raw.select(
-        "source_file", "line_no", start.alias("start_time"), timestamp_to_date(start).alias("start_date"),
+        "source_file", "line_no", start.alias("start_time"),
         F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), "song", "artist", "length",
     )
     numbered = dense_ids(plays, ["start_time", "source_file", "line_no"], start=first_id, id_col="songplay_id")
-    return lookup_first_match(numbered, songs, artists, hot_from=raw).select(*SONGPLAYS_COLUMNS)
+    matched = lookup_first_match(numbered.drop(*LOG_POSITION), songs, artists, salt_by=["songplay_id"], hot_from=raw)
+    return matched.withColumn("start_date", timestamp_to_date("start_time")).select(*SONGPLAYS_COLUMNS)
 
 
 WAREHOUSE_FACT = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]

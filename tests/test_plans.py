@@ -70,3 +70,18 @@ def test_hot_key_detection_is_bounded(spark):
     assert hot_keys(df, [df.k], fraction=0.1)[0][0] == (0,)
     assert [k for k, _ in found] == [(0,)]
     assert 0.28 < found[0][1] < 0.39
+
+
+def test_catalog_lookup_sorts_no_plays(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cat = rows.catalog(spark, [{}])
+        found = star_plans.first_match_lookup(rows.events(spark, [rows.play(), rows.play(song="Other")]), cat)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        ids = {r.song: r.song_id for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert ids == {"Song": "SO1", "Other": None}
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in last_join and "LeftOuter" in last_join
