@@ -120,16 +120,23 @@ def star_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-# The analysts' report: plays of each artist by the listener's level and the weekday.
+# The analysts' report: plays of each artist by the listener's level and the weekday.  The highest dense rank is the number
+# of distinct values; unlike two count(DISTINCT), ranks need each play only once.
 STAR_REPORT = """
-SELECT a.artist_id, u.level, t.weekday, min(a.name) AS name, count(*) AS plays, count(DISTINCT p.user_id) AS listeners,
-       count(DISTINCT p.song_id) AS songs, sum(s.duration) AS seconds
-FROM SongPlays p
-JOIN Songs s ON p.song_id = s.song_id
-JOIN Artists a ON p.artist_id = a.artist_id
-JOIN Users u ON p.user_id = u.user_id
-JOIN Time t ON p.start_time = t.start_time
-GROUP BY a.artist_id, u.level, t.weekday"""
+WITH heard AS (
+  SELECT p.artist_id, u.level, t.weekday, s.duration,
+         dense_rank() OVER (PARTITION BY p.artist_id, u.level, t.weekday ORDER BY p.user_id) AS listener,
+         dense_rank() OVER (PARTITION BY p.artist_id, u.level, t.weekday ORDER BY p.song_id) AS song
+  FROM SongPlays p
+  JOIN Time t ON p.start_time = t.start_time
+  JOIN Songs s ON p.song_id = s.song_id
+  JOIN Users u ON p.user_id = u.user_id),
+cells AS (
+  SELECT artist_id, level, weekday, count(*) AS plays, CAST(max(listener) AS BIGINT) AS listeners,
+         CAST(max(song) AS BIGINT) AS songs, sum(duration) AS seconds
+  FROM heard GROUP BY artist_id, level, weekday)
+SELECT c.artist_id, c.level, c.weekday, a.name, c.plays, c.listeners, c.songs, c.seconds
+FROM cells c JOIN Artists a ON c.artist_id = a.artist_id"""
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
 

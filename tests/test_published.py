@@ -38,3 +38,8 @@ def test_a_single_name_is_replaced_without_a_gap(spark, scratch):
 def test_report_over_the_published_star(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(loads.star_sql_report(spark, data_dir), data_dir, loads.STAR_SQL_REPORT_SQL)
+
+
+def test_report_moves_each_play_once_for_its_distinct_counts(spark, small_dir):
+    plan = loads.star_sql_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
