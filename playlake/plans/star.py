@@ -89,10 +89,16 @@ def artists_lake(catalog: DataFrame) -> DataFrame:
 
 
 def users_upsert(events: DataFrame) -> DataFrame:
-    """One row per user with a play: names and gender of the first play, level of the last."""
-    plays = filter_plays(events)
+    """One row per user with a play: names and gender of the first play, level of the last.
+
+    Spark has to sort rows to pick one by its position in the log.  So plays of a file that say the same of a user are
+    first hashed into one row with its first and last line; only those few rows are sorted.
+    """
+    said = ["firstName", "lastName", "gender"]
+    alike = filter_plays(events).groupBy("userId", *said, "level", "source_file").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
     return first_and_last_by_key(
-        plays, ["userId"], LOG_POSITION, ["firstName", "lastName", "gender"], ["level"]
+        alike, ["userId"], ["source_file", "first_line"], said, ["level"], last_order=["source_file", "last_line"]
     ).select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),

@@ -85,3 +85,14 @@ def test_catalog_lookup_sorts_no_plays(spark):
     assert ids == {"Song": "SO1", "Other": None}
     last_join = next(line for line in plan.splitlines() if "Join" in line)
     assert "ShuffledHashJoin" in last_join and "LeftOuter" in last_join
+
+
+def test_users_are_hashed_before_they_are_sorted(spark):
+    said = [("free", "f1", 1), ("paid", "f1", 2), ("free", "f1", 3), ("paid", "f2", 1), ("free", "f2", 2), ("paid", "f2", 3)]
+    events = rows.events(spark, [rows.play(level=level, source_file=file, line_no=line, firstName=f"{file}-{line}")
+                                 for level, file, line in said])
+    users = star_plans.users_upsert(events)
+    plan = users._jdf.queryExecution().executedPlan().toString()
+    assert [(r.first_name, r.level) for r in users.collect()] == [("f1-1", "paid")]
+    first_step = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in first_step
